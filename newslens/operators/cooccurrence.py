@@ -121,3 +121,39 @@ def vocabulary_matches(news: DataFrame, topics=TRACKED_TOPICS, k: int = VOCABULA
         joined = joined.withColumn("toks", F.array_distinct(tokens("text")))
     return joined.select("IDLink", "topic", _matched_ranks(match).cast("array<int>")
                          .alias("matched_ranks"))
+
+
+def _cooccurrence_sql(text: str, match: str, k: int = VOCABULARY_SIZE, topics=TRACKED_TOPICS) -> str:
+    listed = ", ".join(f"'{t}'" for t in topics)
+    test = ("contains(x.text, v.word)" if match == "substring"
+            else "list_contains(string_split(x.text, ' '), v.word)")
+    return f"""
+WITH vocab AS (
+  SELECT topic, rank, word FROM (
+    SELECT topic, word, row_number() OVER (PARTITION BY topic ORDER BY n DESC, word) AS rank
+    FROM (SELECT topic, word, count(*) AS n
+          FROM (SELECT Topic AS topic, unnest(string_split({text}, ' ')) AS word FROM news
+                WHERE {text} IS NOT NULL AND Topic IN ({listed}))
+          GROUP BY topic, word))
+  WHERE rank <= {k}),
+texts AS MATERIALIZED (
+  SELECT row_number() OVER () AS tid, Topic AS topic, {text} AS text FROM news
+  WHERE {text} IS NOT NULL AND Topic IN ({listed})),
+hits AS MATERIALIZED (
+  SELECT x.tid, v.topic, v.rank FROM texts x JOIN vocab v ON x.topic = v.topic WHERE {test}),
+cells AS (
+  SELECT a.topic, a.rank AS rank_i, b.rank AS rank_j, count(*) AS n
+  FROM hits a JOIN hits b ON a.tid = b.tid GROUP BY a.topic, a.rank, b.rank)
+SELECT a.topic, CAST(a.rank AS INTEGER) AS rank_i, a.word AS word_i,
+       CAST(b.rank AS INTEGER) AS rank_j, b.word AS word_j,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM vocab a JOIN vocab b ON a.topic = b.topic
+LEFT JOIN cells c ON c.topic = a.topic AND c.rank_i = a.rank AND c.rank_j = b.rank
+"""
+
+
+# Reference SQL (DuckDB) of the four co-occurrence cell queries.
+TITLE_COOCCURRENCE_SQL = _cooccurrence_sql("Title", "substring")
+HEADLINE_COOCCURRENCE_SQL = _cooccurrence_sql("Headline", "substring")
+TITLE_COOCCURRENCE_TOKEN_SQL = _cooccurrence_sql("Title", "token")
+HEADLINE_COOCCURRENCE_TOKEN_SQL = _cooccurrence_sql("Headline", "token")

@@ -139,3 +139,41 @@ def top_articles(feedback: DataFrame, news: DataFrame, k: int = 10) -> DataFrame
     return top.join(titles, "IDLink", "left").select(
         "platform", "topic", F.col("rank").cast("int").alias("rank"), "IDLink",
         F.col("value").cast("bigint").alias("value"), "title")
+
+
+# Reference SQL (DuckDB) over a ``feedback`` view.
+_PLATFORM_SQL = "split_part(source_file, '_', 1)"
+_TOPIC_SQL = ("CASE WHEN strpos(source_file, '_') > 0 "
+              "THEN lower(substr(source_file, strpos(source_file, '_') + 1)) END")
+
+
+def _popularity_sql(stride: int) -> str:
+    cols = [f"TS{k}" for k in range(stride, SLICES + 1, stride)]
+    return f"""
+SELECT platform, topic, IDLink,
+       CASE WHEN count(*) FILTER (WHERE s IS NULL) = 0
+            THEN CAST(sum(s) AS DOUBLE) / {len(cols)} END AS avg_popularity
+FROM (SELECT {_PLATFORM_SQL} AS platform, {_TOPIC_SQL} AS topic, IDLink,
+             {' + '.join(cols)} AS s FROM feedback)
+GROUP BY platform, topic, IDLink
+"""
+
+
+POPULARITY_HOURLY_SQL = _popularity_sql(HOUR_STRIDE)
+POPULARITY_DAILY_SQL = _popularity_sql(DAY_STRIDE)
+
+POPULARITY_BY_TOPIC_PLATFORM_SQL = f"""
+SELECT platform, topic, CAST(count(*) AS BIGINT) AS n_articles, avg(avg_popularity) AS mean_avg,
+       max(avg_popularity) AS max_avg,
+       avg(CASE WHEN avg_popularity = 0 THEN 1.0 ELSE 0.0 END) AS zero_share
+FROM ({POPULARITY_DAILY_SQL}) WHERE avg_popularity IS NOT NULL
+GROUP BY platform, topic
+"""
+
+POPULARITY_DECILES_SQL = f"""
+SELECT platform, topic, IDLink,
+       CAST(1 + floor(10 * (row_number() OVER w - 1) / count(*) OVER (PARTITION BY platform))
+            AS INTEGER) AS decile
+FROM ({POPULARITY_DAILY_SQL}) WHERE avg_popularity IS NOT NULL
+WINDOW w AS (PARTITION BY platform ORDER BY avg_popularity, topic, IDLink)
+"""

@@ -103,3 +103,64 @@ def score_quality(news: DataFrame) -> DataFrame:
         .alias("n_invalid"),
         F.count_if(F.coalesce(is_padded_score("s"), F.lit(False))).cast("bigint").alias("n_padded"),
     )
+
+
+# Reference SQL (DuckDB).  The score pattern is the one of ``parse_score``.
+_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _score_sql(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({col}, ' '), '{_PATTERN}') "
+            f"THEN CAST(trim({col}, ' ') AS DOUBLE) END")
+
+
+_TRACKED = ", ".join(f"'{t}'" for t in TRACKED_TOPICS)
+
+SENTIMENT_SUMMARY_SQL = f"""
+SELECT topic, CAST(count(*) AS BIGINT) AS n_articles,
+       CAST(count(t) AS BIGINT) AS n_title, coalesce(sum(t), 0.0) AS title_sum,
+       CASE WHEN count(t) > 0 THEN coalesce(sum(t), 0.0) / count(t) END AS title_avg,
+       CAST(count(h) AS BIGINT) AS n_headline, coalesce(sum(h), 0.0) AS headline_sum,
+       CASE WHEN count(h) > 0 THEN coalesce(sum(h), 0.0) / count(h) END AS headline_avg
+FROM (SELECT Topic AS topic, {_score_sql('SentimentTitle')} AS t,
+             {_score_sql('SentimentHeadline')} AS h
+      FROM news WHERE Topic IN ({_TRACKED}))
+GROUP BY topic
+"""
+
+SENTIMENT_REPORT_LONG_SQL = f"""
+WITH s AS ({SENTIMENT_SUMMARY_SQL})
+SELECT 'title' AS field, 'sum' AS stat, topic, title_sum AS value FROM s
+UNION ALL SELECT 'headline', 'sum', topic, headline_sum FROM s
+UNION ALL SELECT 'title', 'avg', topic, title_avg FROM s
+UNION ALL SELECT 'headline', 'avg', topic, headline_avg FROM s
+"""
+
+SENTIMENT_BY_DAY_SQL = f"""
+SELECT Topic AS topic, split_part(PublishDate, ' ', 1) AS day,
+       CAST(count(*) AS BIGINT) AS n_articles,
+       avg({_score_sql('SentimentTitle')}) AS title_avg,
+       avg({_score_sql('SentimentHeadline')}) AS headline_avg
+FROM news WHERE Topic IN ({_TRACKED}) AND PublishDate IS NOT NULL
+GROUP BY topic, day
+"""
+
+SENTIMENT_BY_SOURCE_SQL = f"""
+SELECT Source AS source, CAST(count(*) AS BIGINT) AS n_articles,
+       avg({_score_sql('SentimentTitle')}) AS title_avg,
+       avg({_score_sql('SentimentHeadline')}) AS headline_avg
+FROM news WHERE Source IS NOT NULL
+GROUP BY Source HAVING count(*) >= 20
+"""
+
+SENTIMENT_SCORE_QUALITY_SQL = f"""
+WITH r AS (SELECT Topic AS topic, 'title' AS field, SentimentTitle AS s FROM news
+           UNION ALL SELECT Topic, 'headline', SentimentHeadline FROM news)
+SELECT topic, field, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE s IS NULL) AS BIGINT) AS n_null,
+       CAST(count(*) FILTER (WHERE s IS NOT NULL
+            AND NOT regexp_full_match(trim(s, ' '), '{_PATTERN}')) AS BIGINT) AS n_invalid,
+       CAST(count(*) FILTER (WHERE regexp_full_match(trim(s, ' '), '{_PATTERN}')
+            AND trim(s, ' ') <> s) AS BIGINT) AS n_padded
+FROM r GROUP BY topic, field
+"""

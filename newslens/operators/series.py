@@ -137,3 +137,69 @@ def duplicate_ids(feedback: DataFrame, n_slices: int = SLICES) -> DataFrame:
         F.count_distinct(slice_array(n_slices)).cast("bigint").alias("n_distinct"))
     return per_key.where(F.col("n_rows") > 1).withColumn(
         "conflicting", F.col("n_distinct") > 1)
+
+
+# Reference SQL (DuckDB) over a ``feedback`` view.
+_PLATFORM_SQL = "split_part(source_file, '_', 1)"
+_TOPIC_SQL = ("CASE WHEN strpos(source_file, '_') > 0 "
+              "THEN lower(substr(source_file, strpos(source_file, '_') + 1)) END")
+_ALL = [f"TS{k}" for k in range(1, SLICES + 1)]
+_UNIQUE_SQL = f"""
+SELECT {_PLATFORM_SQL} AS platform, {_TOPIC_SQL} AS topic, IDLink,
+       [{', '.join(_ALL)}] AS ts
+FROM feedback
+QUALIFY count(*) OVER (PARTITION BY source_file, IDLink) = 1
+"""
+
+FEEDBACK_LONG_SQL = f"""
+SELECT {_PLATFORM_SQL} AS platform, {_TOPIC_SQL} AS topic, IDLink,
+       CAST(3 * unnest(range(1, 49)) AS INTEGER) AS slice,
+       CAST(unnest([{', '.join(f'TS{k}' for k in range(3, SLICES + 1, 3))}]) AS BIGINT) AS value
+FROM feedback
+"""
+
+FIRST_OBSERVED_SLICE_SQL = f"""
+SELECT platform, topic, IDLink,
+       CAST(nullif(list_position(list_transform(ts, lambda x: coalesce(x <> -1, false)), true), 0)
+            AS INTEGER) AS first_slice,
+       ts[72] AS at_24h, ts[144] AS at_48h
+FROM ({_UNIQUE_SQL})
+"""
+
+POPULARITY_INCREMENTS_SQL = f"""
+SELECT platform, topic, IDLink, CAST(h AS INTEGER) AS hour,
+       CAST(CASE WHEN cur <> -1 AND prev <> -1 THEN cur - prev END AS BIGINT) AS gain
+FROM (SELECT platform, topic, IDLink, h, ts[3 * h] AS cur,
+             CASE WHEN h = 1 THEN 0 ELSE ts[3 * h - 3] END AS prev
+      FROM (SELECT *, unnest(range(1, 49)) AS h FROM ({_UNIQUE_SQL})))
+"""
+
+PEAK_HOUR_SQL = f"""
+SELECT platform, topic, IDLink, CAST(arg_max(hour, struct_pack(g := gain, nh := -hour)) AS INTEGER)
+       AS peak_hour, max(gain) AS peak_gain
+FROM ({POPULARITY_INCREMENTS_SQL}) WHERE gain IS NOT NULL
+GROUP BY platform, topic, IDLink
+"""
+
+FEEDBACK_QUALITY_SQL = f"""
+WITH r AS (SELECT source_file, TS1, [{', '.join(_ALL)}] AS ts FROM feedback),
+s AS (SELECT source_file, TS1, ts, list_filter(ts, lambda x: x IS NOT NULL AND x <> -1) AS seen FROM r)
+SELECT source_file, CAST(count(*) AS BIGINT) AS n_rows,
+  CAST(count(*) FILTER (WHERE list_bool_and(list_transform(ts, lambda x: coalesce(x = -1, false))))
+       AS BIGINT) AS n_all_unobserved,
+  CAST(count(*) FILTER (WHERE TS1 = -1 AND list_bool_or(list_transform(ts[2:], lambda x: coalesce(x <> -1, false))))
+       AS BIGINT) AS n_late_start,
+  CAST(count(*) FILTER (WHERE list_bool_or(list_transform(ts, lambda x: x IS NULL))) AS BIGINT)
+       AS n_with_null,
+  CAST(count(*) FILTER (WHERE len(seen) > 1 AND
+       list_bool_or(list_transform(range(2, len(seen) + 1), lambda i: seen[i] < seen[i - 1])))
+       AS BIGINT) AS n_decreasing
+FROM s GROUP BY source_file
+"""
+
+FEEDBACK_DUPLICATE_IDS_SQL = f"""
+SELECT source_file, IDLink, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT [{', '.join(_ALL)}]) AS BIGINT) AS n_distinct,
+       count(DISTINCT [{', '.join(_ALL)}]) > 1 AS conflicting
+FROM feedback GROUP BY source_file, IDLink HAVING count(*) > 1
+"""

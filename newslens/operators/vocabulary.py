@@ -32,3 +32,21 @@ def vocabulary_arrays(vocabulary: DataFrame) -> DataFrame:
     """
     return vocabulary.groupBy("topic").agg(
         F.sort_array(F.collect_list(F.struct("rank", "word"))).alias("vocab"))
+
+
+def _top_words_sql(text: str, k: int = VOCABULARY_SIZE, topics=TRACKED_TOPICS) -> str:
+    listed = ", ".join(f"'{t}'" for t in topics)
+    return f"""
+SELECT topic, CAST(rank AS INTEGER) AS rank, word, n FROM (
+  SELECT topic, word, n, row_number() OVER (PARTITION BY topic ORDER BY n DESC, word) AS rank
+  FROM (SELECT topic, word, CAST(count(*) AS BIGINT) AS n
+        FROM (SELECT Topic AS topic, unnest(string_split({text}, ' ')) AS word FROM news
+              WHERE {text} IS NOT NULL AND Topic IN ({listed}))
+        GROUP BY topic, word))
+WHERE rank <= {k}
+"""
+
+
+# Reference SQL (DuckDB) of the title and headline vocabularies.
+TITLE_TOP_WORDS_SQL = _top_words_sql("Title")
+HEADLINE_TOP_WORDS_SQL = _top_words_sql("Headline")

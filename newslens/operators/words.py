@@ -103,3 +103,70 @@ def bigram_counts(news: DataFrame, field: str = "title") -> DataFrame:
             .select(F.col("Topic").alias("topic"), F.explode(pairs).alias("p"))
             .groupBy("topic", F.col("p.first").alias("first"), F.col("p.second").alias("second"))
             .agg(F.count(F.lit(1)).alias("n")))
+
+
+# Reference SQL (DuckDB dialect) over a ``news`` view, used by the tests to check
+# the DataFrame plans.  string_split keeps empty tokens, like ``tokens``.
+
+
+def _word_count_sql(text: str, group: str | None, group_expr: str | None) -> str:
+    sel = f"{group_expr} AS {group}, " if group else ""
+    key = f"{group}, " if group else ""
+    return (f"SELECT {key}word, CAST(count(*) AS BIGINT) AS n FROM "
+            f"(SELECT {sel}unnest(string_split({text}, ' ')) AS word FROM news "
+            f"WHERE {text} IS NOT NULL) GROUP BY {key}word")
+
+
+TITLE_WORD_COUNTS_SQL = _word_count_sql("Title", None, None)
+TITLE_WORD_COUNTS_BY_TOPIC_SQL = _word_count_sql("Title", "topic", "Topic")
+TITLE_WORD_COUNTS_BY_DAY_SQL = _word_count_sql("Title", "day", "split_part(PublishDate, ' ', 1)")
+HEADLINE_WORD_COUNTS_SQL = _word_count_sql("Headline", None, None)
+HEADLINE_WORD_COUNTS_BY_TOPIC_SQL = _word_count_sql("Headline", "topic", "Topic")
+HEADLINE_WORD_COUNTS_BY_DAY_SQL = _word_count_sql("Headline", "day",
+                                                  "split_part(PublishDate, ' ', 1)")
+
+WORD_COUNTS_BY_TOPIC_DAY_SQL = """
+SELECT topic, day, word, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT Topic AS topic, split_part(PublishDate, ' ', 1) AS day,
+             unnest(string_split(Title, ' ')) AS word
+      FROM news WHERE Title IS NOT NULL)
+GROUP BY topic, day, word
+"""
+
+WORD_FREQUENCY_REPORT_SQL = """
+WITH t AS (
+  SELECT 'title' AS field, Topic, PublishDate, Title AS text FROM news WHERE Title IS NOT NULL
+  UNION ALL
+  SELECT 'headline', Topic, PublishDate, Headline FROM news WHERE Headline IS NOT NULL),
+w AS (SELECT field, Topic, split_part(PublishDate, ' ', 1) AS day,
+             unnest(string_split(text, ' ')) AS word FROM t)
+SELECT field, 'all' AS grouping, CAST(NULL AS VARCHAR) AS group_value, word,
+       CAST(count(*) AS BIGINT) AS n FROM w GROUP BY field, word
+UNION ALL
+SELECT field, 'topic', Topic, word, CAST(count(*) AS BIGINT) FROM w GROUP BY field, Topic, word
+UNION ALL
+SELECT field, 'day', day, word, CAST(count(*) AS BIGINT) FROM w GROUP BY field, day, word
+"""
+
+VOCABULARY_SIZE_BY_TOPIC_SQL = """
+WITH t AS (
+  SELECT 'title' AS field, Topic AS topic, Title AS text FROM news WHERE Title IS NOT NULL
+  UNION ALL
+  SELECT 'headline', Topic, Headline FROM news WHERE Headline IS NOT NULL),
+s AS (SELECT field, topic, count(*) AS n_texts, sum(len(string_split(text, ' '))) AS n_tokens
+      FROM t GROUP BY field, topic),
+d AS (SELECT field, topic, count(DISTINCT word) AS n_distinct
+      FROM (SELECT field, topic, unnest(string_split(text, ' ')) AS word FROM t)
+      GROUP BY field, topic)
+SELECT s.field, s.topic, CAST(s.n_texts AS BIGINT) AS n_texts,
+       CAST(s.n_tokens AS BIGINT) AS n_tokens, CAST(d.n_distinct AS BIGINT) AS n_distinct
+FROM s JOIN d ON s.field = d.field AND s.topic IS NOT DISTINCT FROM d.topic
+"""
+
+TITLE_BIGRAM_COUNTS_SQL = """
+SELECT topic, t[i] AS first, t[i + 1] AS second, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT topic, t, unnest(range(1, len(t))) AS i
+      FROM (SELECT Topic AS topic, string_split(Title, ' ') AS t FROM news
+            WHERE Title IS NOT NULL))
+GROUP BY topic, first, second
+"""
