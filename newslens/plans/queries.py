@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.config import TRACKED_TOPICS, VOCABULARY_SIZE
+from newslens.operators import approx, articles, engagement, keywords, polls, similarity
 from newslens.operators import cooccurrence as co
 from newslens.operators import popularity as pop
 from newslens.operators import sentiment as sen
 from newslens.operators import series
 from newslens.operators import words
 from newslens.operators.vocabulary import top_words
-from newslens.sources.tables import feedback_table, news_table
+from newslens.plans import ingest
+from newslens.sources.tables import feedback_table, news_table, polls_table
 
 # Word frequencies -----------------------------------------------------------------
 
@@ -243,3 +245,109 @@ def feedback_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.duplicate_ids(feedback_table(spark, data_dir))
+
+
+# Article identity and coverage ------------------------------------------------------
+
+
+def duplicate_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IDLinks with several rows: copies and re-edited versions."""
+    return articles.duplicate_articles(news_table(spark, data_dir))
+
+
+def news_upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current article per IDLink: the last row in file order, with its row count."""
+    cols = ("IDLink", "Title", "Headline", "Source", "Topic", "PublishDate", "SentimentTitle",
+            "SentimentHeadline")
+    return articles.last_rows(news_table(spark, data_dir, with_position=True), cols).drop(
+        "_file", "_pos")
+
+
+def same_title_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles shared by different IDLinks after normalising case, accents and spaces."""
+    return articles.same_title_articles(news_table(spark, data_dir))
+
+
+def articles_by_source_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return articles.articles_by_source_day(news_table(spark, data_dir))
+
+
+def news_feedback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return articles.feedback_coverage(news_table(spark, data_dir), feedback_table(spark, data_dir))
+
+
+def news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed article rows that pass validation (IDLink and Title present)."""
+    return ingest.split_news(news_table(spark, data_dir))[0]
+
+
+def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.near_duplicate_titles(news_table(spark, data_dir, with_position=True))
+
+
+def duplicate_article_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.duplicate_article_groups(news_table(spark, data_dir, with_position=True))
+
+
+def stratified_article_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.stratified_sample(news_table(spark, data_dir, with_position=True))
+
+
+# Estimates --------------------------------------------------------------------------
+
+
+def approx_distinct_words_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_words(news_table(spark, data_dir))
+
+
+def approx_top_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_words(news_table(spark, data_dir))
+
+
+# Keywords ---------------------------------------------------------------------------
+
+
+def topic_word_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keywords.topic_word_lift(news_table(spark, data_dir))
+
+
+def tfidf_topic_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keywords.tfidf_keywords(news_table(spark, data_dir))
+
+
+def word_pair_pmi(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keywords.word_pair_pmi(news_table(spark, data_dir))
+
+
+def trending_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keywords.trending_words(news_table(spark, data_dir))
+
+
+def keyword_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keywords.keyword_rank(news_table(spark, data_dir))
+
+
+# News and popularity together -------------------------------------------------------
+
+
+def sentiment_vs_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.sentiment_vs_popularity(news_table(spark, data_dir, with_position=True),
+                                              feedback_table(spark, data_dir))
+
+
+def word_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.word_popularity(news_table(spark, data_dir, with_position=True),
+                                      feedback_table(spark, data_dir))
+
+
+# Poll log ---------------------------------------------------------------------------
+
+
+def feedback_series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current popularity per article and platform over the whole poll log."""
+    return polls.latest_popularity(polls.clean_polls(polls_table(spark, data_dir)))
+
+
+def poll_series_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
+    starts = polls.article_starts(news_table(spark, data_dir, with_position=True))
+    return polls.series_from_polls(polls.clean_polls(polls_table(spark, data_dir)), starts)
