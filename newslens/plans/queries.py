@@ -351,3 +351,57 @@ def feedback_series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_series_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = polls.article_starts(news_table(spark, data_dir, with_position=True))
     return polls.series_from_polls(polls.clean_polls(polls_table(spark, data_dir)), starts)
+
+
+# Whole analysis ---------------------------------------------------------------------
+
+
+def analysis_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all four analyses on the dataset folder's article and feedback tables,
+    write every report to a new folder under the checkpoint root, and return
+    (report, path, rows)."""
+    from newslens.plans.reports import run_analysis
+    from newslens.session import work_dir
+    from newslens.sources.tables import table_path
+
+    return run_analysis(spark, table_path(data_dir, "news"), table_path(data_dir, "feedback"),
+                        work_dir(spark, "analysis"))
+
+
+# Models -----------------------------------------------------------------------------
+
+
+def title_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of title sentiment from title words."""
+    from newslens.operators import models
+
+    return models.title_sentiment_model(news_table(spark, data_dir))
+
+
+def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of the tracked topic from title and headline words."""
+    from newslens.operators import models
+
+    return models.topic_classifier(news_table(spark, data_dir))
+
+
+def popularity_curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape clusters of Facebook 48-hour popularity curves."""
+    from newslens.operators import models
+
+    return models.popularity_curve_clusters(feedback_table(spark, data_dir))
+
+
+def popularity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out forecasts of 48-hour popularity from the first 12 slices and the title."""
+    from newslens.operators import models
+
+    return models.popularity_forecast(feedback_table(spark, data_dir),
+                                      news_table(spark, data_dir, with_position=True))
+
+
+def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Theme mixture of each article's headline from an LDA topic model."""
+    from newslens.operators import models
+
+    return models.headline_topic_model(news_table(spark, data_dir))
