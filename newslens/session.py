@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -22,6 +23,12 @@ def build_session(master: str = "local[*]", app_name: str = "newslens",
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if master.startswith("local"):
+        # Local Python workers import this package from the folder that holds it;
+        # on a cluster, ship it with --py-files or install it on the executors.
+        package_parent = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        paths = [package_parent] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+        builder = builder.config("spark.executorEnv.PYTHONPATH", os.pathsep.join(paths))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
