@@ -145,7 +145,7 @@ GROUP BY IDLink, platform
 LATE_POLLS_SQL = """
 SELECT poll_id, IDLink, platform, polled_at, received_at,
        CAST(floor((epoch_us(received_at) - epoch_us(polled_at)) / 1000000) AS BIGINT) AS delay_seconds
-FROM popularity_polls WHERE epoch_us(received_at) - epoch_us(polled_at) > 6 * 3600 * 1000000
+FROM popularity_polls WHERE epoch_us(received_at) - epoch_us(polled_at) > CAST(6 * 3600 AS BIGINT) * 1000000
 """
 
 VIRAL_ALERTS_SQL = f"""

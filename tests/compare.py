@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -18,6 +19,10 @@ def _norm(v):
         return (3, tuple(_norm(x) for x in v))
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return (4, v.isoformat())
     if hasattr(v, "isoformat"):
         return (4, v.isoformat())
     return (5, v)
