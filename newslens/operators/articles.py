@@ -125,3 +125,22 @@ SELECT coalesce(n.IDLink, f.IDLink) AS IDLink, n.IDLink IS NOT NULL AS in_news,
        CAST(coalesce(f.n, 0) AS BIGINT) AS n_feedback_rows
 FROM n FULL OUTER JOIN f ON n.IDLink = f.IDLink
 """
+
+# Reference SQL (DuckDB) for file-order queries.  They read a ``news`` view that
+# also exposes each row's position as ``file_row_number``
+# (read_parquet(..., file_row_number = true)).
+NEWS_UPSERT_BY_ID_SQL = """
+SELECT IDLink, Title, Headline, Source, Topic, PublishDate, SentimentTitle, SentimentHeadline,
+       CAST(n_versions AS BIGINT) AS n_versions
+FROM (SELECT *, count(*) OVER (PARTITION BY IDLink) AS n_versions FROM news
+      QUALIFY row_number() OVER (PARTITION BY IDLink ORDER BY file_row_number DESC) = 1)
+"""
+
+SAME_TITLE_ARTICLES_SQL = """
+WITH k AS (SELECT trim(regexp_replace(lower(nfc_normalize(Title)), '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g'))
+                  AS title_key, IDLink
+           FROM news WHERE Title IS NOT NULL)
+SELECT title_key, CAST(count(DISTINCT IDLink) AS BIGINT) AS n_ids,
+       list_sort(list_distinct(list(IDLink))) AS ids
+FROM k WHERE title_key <> '' GROUP BY title_key HAVING count(DISTINCT IDLink) >= 2
+"""

@@ -140,3 +140,67 @@ def keyword_rank(news: DataFrame, topics=TRACKED_TOPICS, k: int = VOCABULARY_SIZ
         return _pagerank_group(pdf, damping, tol, max_iter)
 
     return cells.groupBy("topic").applyInPandas(run, "topic string, word string, score double")
+
+
+# Reference SQL (DuckDB) over a ``news`` view.
+_TRACKED_SQL = ", ".join(f"'{t}'" for t in TRACKED_TOPICS)
+
+TOPIC_WORD_LIFT_SQL = f"""
+WITH c AS (SELECT Topic AS topic, word, count(*) AS n
+           FROM (SELECT Topic, unnest(string_split(Title, ' ')) AS word FROM news
+                 WHERE Title IS NOT NULL) GROUP BY ALL),
+w AS (SELECT word, sum(n) AS n_all FROM c GROUP BY word),
+t AS (SELECT topic, sum(n) AS topic_tokens FROM c GROUP BY topic),
+a AS (SELECT sum(n) AS all_tokens FROM c)
+SELECT c.topic, c.word, CAST(c.n AS BIGINT) AS n,
+       (c.n / t.topic_tokens) / (w.n_all / a.all_tokens) AS lift
+FROM c JOIN w USING (word) JOIN t USING (topic), a
+WHERE c.topic IN ({_TRACKED_SQL}) AND c.n >= 10
+"""
+
+TFIDF_TOPIC_KEYWORDS_SQL = f"""
+WITH w AS (SELECT Topic AS topic,
+                  regexp_replace(lower(raw), '^[^\\p{{L}}\\p{{N}}]+|[^\\p{{L}}\\p{{N}}]+$', '', 'g') AS word
+           FROM (SELECT Topic, unnest(string_split(Title, ' ')) AS raw FROM news
+                 WHERE Title IS NOT NULL AND Topic IN ({_TRACKED_SQL}))),
+tf AS (SELECT topic, word, count(*) AS tf FROM w WHERE word <> '' GROUP BY ALL),
+df AS (SELECT word, count(*) AS df FROM tf GROUP BY word),
+s AS (SELECT topic, word, tf * ln({len(TRACKED_TOPICS)}.0 / df) AS score
+      FROM tf JOIN df USING (word) WHERE df < {len(TRACKED_TOPICS)})
+SELECT topic, CAST(rank AS INTEGER) AS rank, word, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic ORDER BY score DESC, word) AS rank FROM s)
+WHERE rank <= 20
+"""
+
+WORD_PAIR_PMI_SQL = f"""
+WITH t AS MATERIALIZED (
+  SELECT row_number() OVER () AS tid, Topic AS topic,
+         list_distinct(list_filter(string_split(Title, ' '), lambda x: x <> '')) AS ws
+  FROM news WHERE Title IS NOT NULL AND Topic IN ({_TRACKED_SQL})),
+o AS (SELECT topic, tid, unnest(ws) AS word FROM t),
+n AS (SELECT topic, count(*) AS n_texts FROM t GROUP BY topic),
+d AS (SELECT topic, word, count(*) AS df FROM o GROUP BY ALL),
+p AS (SELECT x.topic, x.word AS a, y.word AS b, count(*) AS df_ab
+      FROM o x JOIN o y ON x.tid = y.tid AND x.word < y.word GROUP BY ALL HAVING count(*) >= 5)
+SELECT p.topic, p.a, p.b, CAST(p.df_ab AS BIGINT) AS df_ab,
+       ln(p.df_ab * n.n_texts / (da.df * db.df)) AS pmi
+FROM p JOIN n USING (topic)
+JOIN d da ON da.topic = p.topic AND da.word = p.a
+JOIN d db ON db.topic = p.topic AND db.word = p.b
+"""
+
+TRENDING_TITLE_WORDS_SQL = f"""
+WITH c AS (SELECT Topic AS topic, split_part(PublishDate, ' ', 1) AS day, word, count(*) AS n
+           FROM (SELECT Topic, PublishDate, unnest(string_split(Title, ' ')) AS word FROM news
+                 WHERE Title IS NOT NULL AND Topic IN ({_TRACKED_SQL}))
+           WHERE regexp_full_match(split_part(PublishDate, ' ', 1), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+           GROUP BY ALL),
+v AS (SELECT *, try_strptime(day, '%Y-%m-%d')::DATE AS d FROM c)
+SELECT x.topic, x.day, x.word, CAST(x.n AS BIGINT) AS n,
+       coalesce(sum(y.n), 0) / 7.0 AS base
+FROM v x LEFT JOIN v y ON y.topic = x.topic AND y.word = x.word
+     AND y.d >= x.d - 7 AND y.d < x.d
+WHERE x.n >= 20
+GROUP BY x.topic, x.day, x.word, x.n
+HAVING x.n >= 3 * coalesce(sum(y.n), 0) / 7.0
+"""

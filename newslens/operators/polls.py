@@ -158,3 +158,18 @@ WHERE r.popularity IS NOT NULL AND o.popularity IS NOT NULL
 GROUP BY r.IDLink, r.platform, r.poll_id, r.polled_at, r.popularity
 HAVING r.popularity - min(o.popularity) >= 1000
 """
+
+# Reference SQL (DuckDB); the ``news`` view must expose ``file_row_number``.
+POLL_SERIES_RECONSTRUCTION_SQL = f"""
+WITH s AS (SELECT IDLink, CASE WHEN regexp_full_match(PublishDate,
+                  '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                  THEN timezone('UTC', try_strptime(PublishDate, '%Y-%m-%d %H:%M:%S')) END AS start
+           FROM news QUALIFY row_number() OVER (PARTITION BY IDLink ORDER BY file_row_number DESC) = 1),
+r AS (SELECT c.*, CAST(ceil((epoch_us(c.polled_at) - epoch_us(s.start)) / 1200000000.0) AS BIGINT) AS slice
+      FROM ({CLEAN_POLLS_SQL}) c JOIN s USING (IDLink)
+      WHERE s.start IS NOT NULL AND c.popularity IS NOT NULL)
+SELECT IDLink, platform, CAST(slice AS INTEGER) AS slice,
+       arg_max(popularity, struct_pack(t := polled_at, p := popularity)) AS popularity,
+       CAST(count(*) AS BIGINT) AS n_readings
+FROM r WHERE slice BETWEEN 1 AND {SLICES} GROUP BY IDLink, platform, slice
+"""

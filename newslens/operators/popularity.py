@@ -177,3 +177,16 @@ SELECT platform, topic, IDLink,
 FROM ({POPULARITY_DAILY_SQL}) WHERE avg_popularity IS NOT NULL
 WINDOW w AS (PARTITION BY platform ORDER BY avg_popularity, topic, IDLink)
 """
+
+# Reference SQL (DuckDB); the ``news`` view must expose ``file_row_number``.
+TOP_ARTICLES_BY_PLATFORM_SQL = f"""
+WITH v AS (SELECT {_PLATFORM_SQL} AS platform, {_TOPIC_SQL} AS topic, IDLink, sum(TS144) AS value
+           FROM feedback GROUP BY ALL HAVING count(*) FILTER (WHERE TS144 IS NULL) = 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY platform, topic ORDER BY value DESC, IDLink) AS rank
+      FROM v WHERE value IS NOT NULL),
+t AS (SELECT IDLink, Title FROM news
+      QUALIFY row_number() OVER (PARTITION BY IDLink ORDER BY file_row_number DESC) = 1)
+SELECT r.platform, r.topic, CAST(r.rank AS INTEGER) AS rank, r.IDLink,
+       CAST(r.value AS BIGINT) AS value, t.Title AS title
+FROM r LEFT JOIN t USING (IDLink) WHERE r.rank <= 10
+"""
