@@ -15,6 +15,15 @@ Layout:
     streaming  Structured Streaming versions of the incremental jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from newslens.config import PLATFORMS, SLICES, TRACKED_TOPICS
 
+# The few Python task functions (NFC normalisation, co-occurrence kernels,
+# PageRank) are shipped to executors by value, so Python workers run them
+# without this package being installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["PLATFORMS", "SLICES", "TRACKED_TOPICS"]

@@ -28,9 +28,16 @@ def title_sets(news: DataFrame, min_words: int = 3) -> DataFrame:
 
 
 def set_groups(sets: DataFrame) -> DataFrame:
-    """Identical word sets grouped: (set_id = smallest IDLink, ws, ids)."""
+    """One row per distinct word set: (set_id = its smallest IDLink, ws, n_ids).
+    Only the set and two numbers are kept, however many articles share it."""
     return sets.groupBy("ws").agg(F.min("IDLink").alias("set_id"),
-                                  F.sort_array(F.collect_list("IDLink")).alias("ids"))
+                                  F.count(F.lit(1)).alias("n_ids"))
+
+
+def set_members(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """(set_id, IDLink) for every article, joined back on the word set; a set
+    shared by very many articles is one skewed key that adaptive execution splits."""
+    return sets.join(groups.select("ws", "set_id"), "ws").select("set_id", "IDLink")
 
 
 def candidate_pairs(groups: DataFrame, bands: int = 20, rows: int = 5) -> DataFrame:
@@ -65,17 +72,23 @@ def similar_set_pairs(groups: DataFrame, threshold: float = 0.8, bands: int = 20
 def near_duplicate_titles(news: DataFrame, threshold: float = 0.8, bands: int = 20,
                           rows: int = 5) -> DataFrame:
     """Pairs of different articles (id_a < id_b) whose title word sets have
-    Jaccard >= threshold, with the exact value.  ``news`` needs file positions."""
-    groups = set_groups(title_sets(news))
-    ids_a = groups.select(F.col("set_id").alias("set_a"), F.col("ids").alias("ia"))
-    ids_b = groups.select(F.col("set_id").alias("set_b"), F.col("ids").alias("ib"))
-    across = similar_set_pairs(groups, threshold, bands, rows).join(ids_a, "set_a").join(
-        ids_b, "set_b").select(F.explode("ia").alias("x"), "ib", "jaccard").select(
-        "x", F.explode("ib").alias("y"), "jaccard").select(
-        F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "jaccard")
-    within = groups.where(F.size("ids") > 1).select(F.posexplode("ids").alias("p", "x"), "ids").select(
-        "x", F.explode(F.slice("ids", F.col("p") + 2, F.size("ids"))).alias("y")).select(
-        F.col("x").alias("id_a"), F.col("y").alias("id_b"), F.lit(1.0).alias("jaccard"))
+    Jaccard >= threshold, with the exact value.  ``news`` needs file positions.
+
+    Articles with identical sets pair with each other at 1.0; these pairs are
+    results, so their number grows with the square of a set's copies."""
+    sets = title_sets(news)
+    groups = set_groups(sets)
+    members = set_members(sets, groups)
+    ma = members.select(F.col("set_id").alias("set_a"), F.col("IDLink").alias("x"))
+    mb = members.select(F.col("set_id").alias("set_b"), F.col("IDLink").alias("y"))
+    across = similar_set_pairs(groups, threshold, bands, rows).join(ma, "set_a").join(
+        mb, "set_b").select(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"),
+                            "jaccard")
+    shared = groups.where(F.col("n_ids") > 1).select("set_id")
+    m1 = members.join(shared, "set_id").select("set_id", F.col("IDLink").alias("id_a"))
+    m2 = members.join(shared, "set_id").select("set_id", F.col("IDLink").alias("id_b"))
+    within = m1.join(m2, "set_id").where(F.col("id_a") < F.col("id_b")).select(
+        "id_a", "id_b", F.lit(1.0).alias("jaccard"))
     return within.unionByName(across)
 
 
@@ -111,9 +124,11 @@ def duplicate_article_groups(news: DataFrame, threshold: float = 0.8, bands: int
 
     Exact copies are linked as a star to their set's smallest id and similar
     sets by their representatives, so edges stay linear in the articles."""
-    groups = set_groups(title_sets(news))
-    star = groups.where(F.size("ids") > 1).select(
-        F.col("set_id").alias("src"), F.explode("ids").alias("dst")).where(F.col("src") != F.col("dst"))
+    sets = title_sets(news)
+    groups = set_groups(sets)
+    star = set_members(sets, groups.where(F.col("n_ids") > 1)).select(
+        F.col("set_id").alias("src"), F.col("IDLink").alias("dst")).where(
+        F.col("src") != F.col("dst"))
     across = similar_set_pairs(groups, threshold, bands, rows).select(
         F.col("set_a").alias("src"), F.col("set_b").alias("dst"))
     labels = connected_components(star.unionByName(across))
