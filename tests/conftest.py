@@ -1,9 +1,14 @@
 import importlib
 import os
 import sys
+import time
 
 import pytest
 
+# Results are compared as UTC wall-clock times.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 build_session = importlib.import_module("newslens.session").build_session
 
