@@ -144,3 +144,63 @@ SELECT title_key, CAST(count(DISTINCT IDLink) AS BIGINT) AS n_ids,
        list_sort(list_distinct(list(IDLink))) AS ids
 FROM k WHERE title_key <> '' GROUP BY title_key HAVING count(DISTINCT IDLink) >= 2
 """
+
+
+def topic_share_by_day(news: DataFrame, topics=None) -> DataFrame:
+    """Per publication day and tracked topic: the topic's rows and their share of
+    all rows of that day (any topic).  Rows with a null date are left out.
+
+    Counting is one aggregate over (day, topic); the day totals are a window
+    over that aggregate, whose groups hold one row per topic value of the day."""
+    from pyspark.sql import Window
+
+    from newslens.config import TRACKED_TOPICS
+
+    topics = list(topics or TRACKED_TOPICS)
+    per = news.where(F.col("PublishDate").isNotNull()).groupBy(
+        publish_day("PublishDate").alias("day"), F.col("Topic").alias("topic")).agg(
+        F.count(F.lit(1)).alias("n"))
+    totals = per.withColumn("day_articles", F.sum("n").over(Window.partitionBy("day")))
+    return totals.where(F.col("topic").isin(topics)).select(
+        "day", "topic", F.col("n").cast("bigint").alias("n_articles"),
+        F.col("day_articles").cast("bigint").alias("day_articles"),
+        (F.col("n") / F.col("day_articles")).alias("share"))
+
+
+def outlet_topic_mix(news: DataFrame, topics=None) -> DataFrame:
+    """Per outlet and tracked topic: the outlet's rows in the topic and their
+    share of all the outlet's rows.  Rows with a null outlet are left out."""
+    from pyspark.sql import Window
+
+    from newslens.config import TRACKED_TOPICS
+
+    topics = list(topics or TRACKED_TOPICS)
+    per = news.where(F.col("Source").isNotNull()).groupBy(
+        F.col("Source").alias("source"), F.col("Topic").alias("topic")).agg(
+        F.count(F.lit(1)).alias("n"))
+    totals = per.withColumn("outlet_articles", F.sum("n").over(Window.partitionBy("source")))
+    return totals.where(F.col("topic").isin(topics)).select(
+        "source", "topic", F.col("n").cast("bigint").alias("n_articles"),
+        F.col("outlet_articles").cast("bigint").alias("outlet_articles"),
+        (F.col("n") / F.col("outlet_articles")).alias("share"))
+
+
+_TRACKED_LIST_SQL = "'economy', 'obama', 'microsoft', 'palestine'"
+
+TOPIC_SHARE_BY_DAY_SQL = f"""
+SELECT day, topic, CAST(n AS BIGINT) AS n_articles, CAST(day_articles AS BIGINT) AS day_articles,
+       n / day_articles AS share
+FROM (SELECT day, topic, n, sum(n) OVER (PARTITION BY day) AS day_articles
+      FROM (SELECT split_part(PublishDate, ' ', 1) AS day, Topic AS topic, count(*) AS n
+            FROM news WHERE PublishDate IS NOT NULL GROUP BY ALL))
+WHERE topic IN ({_TRACKED_LIST_SQL})
+"""
+
+OUTLET_TOPIC_MIX_SQL = f"""
+SELECT source, topic, CAST(n AS BIGINT) AS n_articles,
+       CAST(outlet_articles AS BIGINT) AS outlet_articles, n / outlet_articles AS share
+FROM (SELECT source, topic, n, sum(n) OVER (PARTITION BY source) AS outlet_articles
+      FROM (SELECT Source AS source, Topic AS topic, count(*) AS n
+            FROM news WHERE Source IS NOT NULL GROUP BY ALL))
+WHERE topic IN ({_TRACKED_LIST_SQL})
+"""

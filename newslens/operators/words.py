@@ -163,10 +163,15 @@ SELECT s.field, s.topic, CAST(s.n_texts AS BIGINT) AS n_texts,
 FROM s JOIN d ON s.field = d.field AND s.topic IS NOT DISTINCT FROM d.topic
 """
 
-TITLE_BIGRAM_COUNTS_SQL = """
+def _bigram_sql(text: str) -> str:
+    return f"""
 SELECT topic, t[i] AS first, t[i + 1] AS second, CAST(count(*) AS BIGINT) AS n
 FROM (SELECT topic, t, unnest(range(1, len(t))) AS i
-      FROM (SELECT Topic AS topic, string_split(Title, ' ') AS t FROM news
-            WHERE Title IS NOT NULL))
+      FROM (SELECT Topic AS topic, string_split({text}, ' ') AS t FROM news
+            WHERE {text} IS NOT NULL))
 GROUP BY topic, first, second
 """
+
+
+TITLE_BIGRAM_COUNTS_SQL = _bigram_sql("Title")
+HEADLINE_BIGRAM_COUNTS_SQL = _bigram_sql("Headline")

@@ -75,6 +75,23 @@ def title_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.bigram_counts(news_table(spark, data_dir), "title")
 
 
+def headline_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjacent headline word pairs per topic value: (topic, first, second, n)."""
+    return words.bigram_counts(news_table(spark, data_dir), "headline")
+
+
+def topic_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tracked topic's share of the day's articles: (day, topic, n_articles,
+    day_articles, share)."""
+    return articles.topic_share_by_day(news_table(spark, data_dir))
+
+
+def outlet_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outlet's share of articles in each tracked topic: (source, topic,
+    n_articles, outlet_articles, share)."""
+    return articles.outlet_topic_mix(news_table(spark, data_dir))
+
+
 # Vocabularies and co-occurrence ---------------------------------------------------
 
 

@@ -2,7 +2,15 @@
 
 import pytest
 
-from newslens.operators import cooccurrence, popularity, sentiment, series, vocabulary, words
+from newslens.operators import (
+    articles,
+    cooccurrence,
+    popularity,
+    sentiment,
+    series,
+    vocabulary,
+    words,
+)
 from newslens.plans import queries as q
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 from tests.conftest import data_dir
@@ -20,6 +28,12 @@ CASES = {
     "word_frequency_report": (q.word_frequency_report, words.WORD_FREQUENCY_REPORT_SQL),
     "vocabulary_size_by_topic": (q.vocabulary_size_by_topic, words.VOCABULARY_SIZE_BY_TOPIC_SQL),
     "title_bigram_counts": (q.title_bigram_counts, words.TITLE_BIGRAM_COUNTS_SQL),
+    "headline_bigram_counts": (q.headline_bigram_counts, words.HEADLINE_BIGRAM_COUNTS_SQL),
+    "topic_share_by_day": (q.topic_share_by_day, articles.TOPIC_SHARE_BY_DAY_SQL),
+    "outlet_topic_mix": (q.outlet_topic_mix, articles.OUTLET_TOPIC_MIX_SQL),
+    "duplicate_articles": (q.duplicate_articles, articles.DUPLICATE_ARTICLES_SQL),
+    "articles_by_source_day": (q.articles_by_source_day, articles.ARTICLES_BY_SOURCE_DAY_SQL),
+    "news_feedback_coverage": (q.news_feedback_coverage, articles.NEWS_FEEDBACK_COVERAGE_SQL),
     "title_top_words": (q.title_top_words, vocabulary.TITLE_TOP_WORDS_SQL),
     "headline_top_words": (q.headline_top_words, vocabulary.HEADLINE_TOP_WORDS_SQL),
     "title_cooccurrence": (q.title_cooccurrence, cooccurrence.TITLE_COOCCURRENCE_SQL),
