@@ -186,3 +186,16 @@ def test_whole_analysis_writes_every_report(spark, tmp_path):
     assert result["popularity"] == 72
     # Four labelled values for each of the three tracked topics present.
     assert result["sentiment"] == 12
+
+
+def test_feedback_ingest_writes_every_slice_partitioned(spark, tmp_path):
+    folder = str(tmp_path / "fb")
+    write_feedback_csvs(folder)
+    out = str(tmp_path / "ingested")
+    counts = ingest.ingest_feedback(spark, folder, out)
+    assert counts == {"feedback_long": 36 * 144}
+    parts = sorted(n for n in os.listdir(os.path.join(out, "feedback_long")) if n.startswith("platform="))
+    assert parts == ["platform=Facebook", "platform=GooglePlus", "platform=LinkedIn"]
+    back = spark.read.parquet(os.path.join(out, "feedback_long"))
+    row = back.where("platform = 'Facebook' AND topic = 'economy' AND IDLink = 10 AND slice = 73")
+    assert [r.popularity for r in row.collect()] == [10]
