@@ -268,6 +268,18 @@ def cooccurrence(news: DataFrame, field: str = "title", topics=TRACKED_TOPICS,
     return cooccurrence_cells(topic_texts(news, field, topics), vocabulary, match, method, k)
 
 
+def title_cooccurrence(news: DataFrame, topics=TRACKED_TOPICS, k: int = VOCABULARY_SIZE,
+                       match: str = "substring") -> DataFrame:
+    """Cells of each tracked topic's title matrix over its top-k title words."""
+    return cooccurrence(news, "title", topics, k, match)
+
+
+def headline_cooccurrence(news: DataFrame, topics=TRACKED_TOPICS, k: int = VOCABULARY_SIZE,
+                          match: str = "substring") -> DataFrame:
+    """Cells of each tracked topic's headline matrix over its top-k headline words."""
+    return cooccurrence(news, "headline", topics, k, match)
+
+
 def matrix_rows(cells: DataFrame) -> DataFrame:
     """Export form: one row per (topic, rank_i) with ``counts`` in rank_j order."""
     return cells.groupBy("topic", "rank_i", "word_i").agg(

@@ -68,6 +68,11 @@ def popularity_both(feedback: DataFrame) -> DataFrame:
                           "avg_popularity"))
 
 
+def sort_by_article(popularity_rows: DataFrame) -> DataFrame:
+    """Order per-article figures by platform, topic and numeric IDLink."""
+    return popularity_rows.orderBy("platform", "topic", "IDLink")
+
+
 def report_line(idlink, value) -> F.Column:
     """'ID<id>:<average>' with the average in plain decimal notation."""
     return F.concat(F.lit("ID"), F.col(idlink).cast("string"), F.lit(":"), decimal_text(value))

@@ -50,6 +50,31 @@ def sentiment_summary(news: DataFrame, topics=TRACKED_TOPICS) -> DataFrame:
     )
 
 
+def title_sentiment_sum(news: DataFrame, topics=TRACKED_TOPICS) -> DataFrame:
+    return sentiment_summary(news, topics).select("topic", "title_sum")
+
+
+def headline_sentiment_sum(news: DataFrame, topics=TRACKED_TOPICS) -> DataFrame:
+    return sentiment_summary(news, topics).select("topic", "headline_sum")
+
+
+def topic_article_counts(news: DataFrame, topics=TRACKED_TOPICS) -> DataFrame:
+    return sentiment_summary(news, topics).select("topic", "n_articles")
+
+
+def title_sentiment_avg(news: DataFrame, topics=TRACKED_TOPICS) -> DataFrame:
+    return sentiment_summary(news, topics).select("topic", "title_avg")
+
+
+def headline_sentiment_avg(news: DataFrame, topics=TRACKED_TOPICS) -> DataFrame:
+    return sentiment_summary(news, topics).select("topic", "headline_avg")
+
+
+def sentiment_report(news: DataFrame, topics=TRACKED_TOPICS) -> DataFrame:
+    """Per field, the sums followed by the means: (field, stat, topic, value)."""
+    return sentiment_long(sentiment_summary(news, topics))
+
+
 def sentiment_long(summary: DataFrame) -> DataFrame:
     """The summary as labelled values: (field, stat, topic, value), sums before means."""
     return summary.select(

@@ -24,6 +24,16 @@ def top_words(news: DataFrame, field: str = "title", topics=TRACKED_TOPICS,
                     F.col("n").cast("bigint").alias("n")))
 
 
+def title_top_words(news: DataFrame, topics=TRACKED_TOPICS, k: int = VOCABULARY_SIZE) -> DataFrame:
+    """Each tracked topic's k most frequent title words: (topic, rank, word, n)."""
+    return top_words(news, "title", topics, k)
+
+
+def headline_top_words(news: DataFrame, topics=TRACKED_TOPICS, k: int = VOCABULARY_SIZE) -> DataFrame:
+    """Each tracked topic's k most frequent headline words: (topic, rank, word, n)."""
+    return top_words(news, "headline", topics, k)
+
+
 def vocabulary_arrays(vocabulary: DataFrame) -> DataFrame:
     """One row per topic: ``vocab`` = array of (rank, word) sorted by rank.
 

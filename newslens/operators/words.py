@@ -46,6 +46,36 @@ def word_counts(news: DataFrame, field: str = "title", by=()) -> DataFrame:
     return explode_words(news, field, by).groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def title_word_counts(news: DataFrame) -> DataFrame:
+    """(word, n) over all non-null titles."""
+    return word_counts(news, "title")
+
+
+def title_word_counts_by_topic(news: DataFrame) -> DataFrame:
+    """(topic, word, n), every Topic value its own group."""
+    return word_counts(news, "title", by=("topic",))
+
+
+def title_word_counts_by_day(news: DataFrame) -> DataFrame:
+    """(day, word, n) by publication day text."""
+    return word_counts(news, "title", by=("day",))
+
+
+def headline_word_counts(news: DataFrame) -> DataFrame:
+    """(word, n) over all non-null headlines."""
+    return word_counts(news, "headline")
+
+
+def headline_word_counts_by_topic(news: DataFrame) -> DataFrame:
+    """(topic, word, n) over non-null headlines."""
+    return word_counts(news, "headline", by=("topic",))
+
+
+def headline_word_counts_by_day(news: DataFrame) -> DataFrame:
+    """(day, word, n) over non-null headlines."""
+    return word_counts(news, "headline", by=("day",))
+
+
 def sort_by_frequency(counts: DataFrame, by=()) -> DataFrame:
     """Order counts by n descending, then group, then word (a total order)."""
     return counts.orderBy(F.desc("n"), *[F.asc_nulls_first(b) for b in by], "word")

@@ -9,16 +9,28 @@ from newslens.config import PLATFORMS, SLICES, TRACKED_TOPICS
 from newslens.sources.common import csv_reader, path_exists, require_columns, whole_number
 
 
-def read_feedback(spark: SparkSession, path: str) -> DataFrame:
-    """Read the union of the platform-topic files stored as one Parquet table.
+def read_feedback(spark: SparkSession, path: str, n_slices: int = SLICES, **csv_options) -> DataFrame:
+    """Read feedback series: a Parquet table holding the union of the
+    platform-topic files, or one wide '<Platform>_<Topic>.csv' file.
 
     Columns: IDLink, source_file (file name without extension) and TS1 ... TS144.
+    CSV IDs and slices are read as text and cast as whole numbers.
     """
+    if path.rstrip("/").lower().endswith(".csv"):
+        return _wide_csv(csv_reader(spark, **csv_options).csv(path), n_slices)
     df = spark.read.parquet(path)
     require_columns(df, ("IDLink", "source_file"), "feedback table")
     return df
 
 
+def _wide_csv(df: DataFrame, n_slices: int) -> DataFrame:
+    require_columns(df, ["IDLink"], "feedback file")
+    present = [f"TS{k}" for k in range(1, n_slices + 1) if f"TS{k}" in df.columns]
+    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*$", "")
+    return df.select(whole_number("IDLink", "IDLink").alias("IDLink"), name.alias("source_file"),
+                     *[whole_number(s, s).alias(s) for s in present])
+
+
 def feedback_file_names(platforms=PLATFORMS, topics=TRACKED_TOPICS) -> list[str]:
     """'<Platform>_<Topic>' names of the feedback files, topic capitalised."""
     return [f"{p}_{t[:1].upper()}{t[1:]}" for p in platforms for t in topics]
@@ -38,13 +50,4 @@ def read_feedback_files(spark: SparkSession, base: str, platforms=PLATFORMS,
     missing = [p for p in paths if not path_exists(spark, p)]
     if missing:
         raise FileNotFoundError("feedback files not found: " + ", ".join(missing))
-    df = csv_reader(spark, **csv_options).csv(paths)
-    slices = [f"TS{k}" for k in range(1, n_slices + 1)]
-    require_columns(df, ["IDLink"], "feedback file")
-    present = [s for s in slices if s in df.columns]
-    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*$", "")
-    return df.select(
-        whole_number("IDLink", "IDLink").alias("IDLink"),
-        name.alias("source_file"),
-        *[whole_number(s, s).alias(s) for s in present],
-    )
+    return _wide_csv(csv_reader(spark, **csv_options).csv(paths), n_slices)

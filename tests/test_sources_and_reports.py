@@ -199,3 +199,14 @@ def test_feedback_ingest_writes_every_slice_partitioned(spark, tmp_path):
     back = spark.read.parquet(os.path.join(out, "feedback_long"))
     row = back.where("platform = 'Facebook' AND topic = 'economy' AND IDLink = 10 AND slice = 73")
     assert [r.popularity for r in row.collect()] == [10]
+
+
+def test_one_feedback_csv_reads_like_the_set(spark, tmp_path):
+    from newslens.sources import read_feedback
+
+    folder = str(tmp_path / "fb")
+    write_feedback_csvs(folder)
+    one = read_feedback(spark, os.path.join(folder, "GooglePlus_Palestine.csv"))
+    rows = {r.IDLink: (r.source_file, r.TS1, r.TS144) for r in one.collect()}
+    assert rows == {1: ("GooglePlus_Palestine", 1, 144), 10: ("GooglePlus_Palestine", -1, 10),
+                    2: ("GooglePlus_Palestine", -1, -1)}
