@@ -162,22 +162,27 @@ def sentiment_report_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_sentiment_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of valid title scores per tracked topic: (topic, title_sum)."""
     return sentiment_summary(spark, data_dir).select("topic", "title_sum")
 
 
 def headline_sentiment_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of valid headline scores per tracked topic: (topic, headline_sum)."""
     return sentiment_summary(spark, data_dir).select("topic", "headline_sum")
 
 
 def title_sentiment_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean valid title score per tracked topic: (topic, title_avg)."""
     return sentiment_summary(spark, data_dir).select("topic", "title_avg")
 
 
 def headline_sentiment_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean valid headline score per tracked topic: (topic, headline_avg)."""
     return sentiment_summary(spark, data_dir).select("topic", "headline_avg")
 
 
 def topic_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article rows per tracked topic, copies included: (topic, n_articles)."""
     return sentiment_summary(spark, data_dir).select("topic", "n_articles")
 
 
@@ -200,10 +205,12 @@ def sentiment_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def popularity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly average popularity per platform file and article: (platform, topic, IDLink, avg_popularity)."""
     return pop.popularity_hourly(feedback_table(spark, data_dir))
 
 
 def popularity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily average popularity per platform file and article: (platform, topic, IDLink, avg_popularity)."""
     return pop.popularity_daily(feedback_table(spark, data_dir))
 
 
@@ -218,18 +225,22 @@ def popularity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def popularity_by_topic_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, maximum and zero share of daily averages per platform and topic."""
     return pop.popularity_by_topic_platform(feedback_table(spark, data_dir))
 
 
 def popularity_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decile of each article's daily average within its platform."""
     return pop.popularity_deciles(feedback_table(spark, data_dir))
 
 
 def approx_popularity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of daily averages per platform and topic."""
     return pop.approx_popularity_quantiles(feedback_table(spark, data_dir))
 
 
 def top_articles_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most popular articles at 48 hours per platform and topic, with their titles."""
     return pop.top_articles(feedback_table(spark, data_dir),
                             news_table(spark, data_dir, with_position=True))
 
@@ -245,22 +256,27 @@ def feedback_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def popularity_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popularity gained in each hour by articles that occur once in their file."""
     return series.popularity_increments(feedback_table(spark, data_dir))
 
 
 def peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour of the largest gain per article and platform file."""
     return series.peak_hour(feedback_table(spark, data_dir))
 
 
 def first_observed_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First observed slice and the 24- and 48-hour values per feedback key."""
     return series.first_observed_slice(feedback_table(spark, data_dir))
 
 
 def feedback_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feedback file: unobserved, late-starting, null-holding and decreasing series."""
     return series.feedback_quality(feedback_table(spark, data_dir))
 
 
 def feedback_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IDLinks repeated within one feedback file, exact copies told from conflicts."""
     return series.duplicate_ids(feedback_table(spark, data_dir))
 
 
@@ -286,10 +302,12 @@ def same_title_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def articles_by_source_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article rows per outlet, topic and publication day."""
     return articles.articles_by_source_day(news_table(spark, data_dir))
 
 
 def news_feedback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per IDLink: whether it has an article and feedback on each platform."""
     return articles.feedback_coverage(news_table(spark, data_dir), feedback_table(spark, data_dir))
 
 
@@ -299,14 +317,17 @@ def news_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of articles whose title word sets have Jaccard similarity of at least 0.8."""
     return similarity.near_duplicate_titles(news_table(spark, data_dir, with_position=True))
 
 
 def duplicate_article_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of articles linked by chains of near-duplicate titles."""
     return similarity.duplicate_article_groups(news_table(spark, data_dir, with_position=True))
 
 
 def stratified_article_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About 1% of each tracked topic's articles, drawn independently per IDLink."""
     return approx.stratified_sample(news_table(spark, data_dir, with_position=True))
 
 
@@ -314,10 +335,12 @@ def stratified_article_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_words_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct title words per topic value (HyperLogLog++)."""
     return approx.approx_distinct_words(news_table(spark, data_dir))
 
 
 def approx_top_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated 100 most frequent title words per tracked topic (frequent-items sketch)."""
     return approx.approx_top_words(news_table(spark, data_dir))
 
 
@@ -325,22 +348,27 @@ def approx_top_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_word_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often a word appears in a topic's titles than in all titles."""
     return keywords.topic_word_lift(news_table(spark, data_dir))
 
 
 def tfidf_topic_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 20 tf-idf keywords per tracked topic, each topic's titles one document."""
     return keywords.tfidf_keywords(news_table(spark, data_dir))
 
 
 def word_pair_pmi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pointwise mutual information of title word pairs within each tracked topic."""
     return keywords.word_pair_pmi(news_table(spark, data_dir))
 
 
 def trending_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title words whose daily count jumps above their trailing seven-day mean."""
     return keywords.trending_words(news_table(spark, data_dir))
 
 
 def keyword_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of each tracked topic's top title words over their co-occurrence graph."""
     return keywords.keyword_rank(news_table(spark, data_dir))
 
 
@@ -348,11 +376,13 @@ def keyword_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_vs_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of title sentiment and daily popularity per platform and topic."""
     return engagement.sentiment_vs_popularity(news_table(spark, data_dir, with_position=True),
                                               feedback_table(spark, data_dir))
 
 
 def word_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean Facebook daily popularity of the articles whose title contains each frequent word."""
     return engagement.word_popularity(news_table(spark, data_dir, with_position=True),
                                       feedback_table(spark, data_dir))
 
@@ -366,6 +396,7 @@ def feedback_series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poll_series_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 144-slice popularity series per article and platform rebuilt from the poll log."""
     starts = polls.article_starts(news_table(spark, data_dir, with_position=True))
     return polls.series_from_polls(polls.clean_polls(polls_table(spark, data_dir)), starts)
 
