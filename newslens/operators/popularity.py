@@ -54,17 +54,16 @@ def popularity_both(feedback: DataFrame) -> DataFrame:
     hour = [F.col(f"TS{k}") for k in range(HOUR_STRIDE, SLICES + 1, HOUR_STRIDE)]
     day = [F.col(f"TS{k}") for k in range(DAY_STRIDE, SLICES + 1, DAY_STRIDE)]
     grains = F.array(
-        F.struct(F.lit("hour").alias("grain"), reduce(add, hour).alias("s"),
-                 F.lit(float(len(hour))).alias("d")),
-        F.struct(F.lit("day").alias("grain"), reduce(add, day).alias("s"),
-                 F.lit(float(len(day))).alias("d")),
+        F.struct(F.lit("hour").alias("grain"), reduce(add, hour).alias("s")),
+        F.struct(F.lit("day").alias("grain"), reduce(add, day).alias("s")),
     )
     rows = tag_files(feedback).select("platform", "topic", "IDLink", F.inline(grains))
     agg = rows.groupBy("platform", "topic", "grain", "IDLink").agg(
-        F.sum("s").alias("total"), F.count_if(F.col("s").isNull()).alias("n_null"),
-        F.first("d").alias("d"))
+        F.sum("s").alias("total"), F.count_if(F.col("s").isNull()).alias("n_null"))
+    divisor = F.when(F.col("grain") == "hour", F.lit(float(len(hour)))).otherwise(
+        F.lit(float(len(day))))
     return agg.select("platform", "topic", "grain", "IDLink",
-                      F.when(F.col("n_null") == 0, F.col("total") / F.col("d")).alias(
+                      F.when(F.col("n_null") == 0, F.col("total") / divisor).alias(
                           "avg_popularity"))
 
 
@@ -137,8 +136,9 @@ def top_articles(feedback: DataFrame, news: DataFrame, k: int = 10) -> DataFrame
     valued = per_key.where((F.col("n_null") == 0) & F.col("value").isNotNull())
     w = Window.partitionBy("platform", "topic").orderBy(F.desc("value"), F.asc("IDLink"))
     top = valued.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    # Only the ranked IDLinks' titles are looked up: at most k per file.
-    wanted = F.broadcast(top.select("IDLink").distinct())
+    # Only the ranked IDLinks' titles are looked up (at most k per file); adaptive
+    # execution broadcasts this side when its measured size is small.
+    wanted = top.select("IDLink").distinct()
     titles = news.join(wanted, "IDLink", "left_semi").groupBy("IDLink").agg(
         F.max_by("Title", F.struct("_file", "_pos")).alias("title"))
     return top.join(titles, "IDLink", "left").select(
