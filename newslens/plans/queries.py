@@ -387,6 +387,18 @@ def word_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
                                       feedback_table(spark, data_dir))
 
 
+def final_popularity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feedback file: how the articles' final popularity compares with the
+    48-hour series value (equal, grew, below, missing, no article)."""
+    return engagement.final_popularity_check(news_table(spark, data_dir, with_position=True),
+                                             feedback_table(spark, data_dir))
+
+
+def platform_reach_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GooglePlus and LinkedIn popularity relative to Facebook per article."""
+    return engagement.platform_reach_ratio(news_table(spark, data_dir, with_position=True))
+
+
 # Poll log ---------------------------------------------------------------------------
 
 
