@@ -1,6 +1,8 @@
-"""Column expressions shared by the operators. All are built-in Spark expressions."""
+"""Column expressions shared by the operators: built-in Spark expressions, except
+``nfc``, an Arrow-batched pandas UDF, since Spark has no Unicode normaliser."""
 
 from newslens.functions.feedback import (
+    article_label,
     decimal_text,
     normalize_platform,
     platform_of,
@@ -14,12 +16,14 @@ from newslens.functions.text import (
     publish_day,
     published_at,
     published_at_exact,
+    text_contains,
     title_key,
     tokens,
     word_set,
 )
 
 __all__ = [
+    "article_label",
     "clean_word",
     "decimal_text",
     "nfc",
@@ -31,6 +35,7 @@ __all__ = [
     "platform_of",
     "publish_day",
     "slice_array",
+    "text_contains",
     "title_key",
     "tokens",
     "topic_of",

@@ -58,3 +58,8 @@ def decimal_text(value) -> Column:
         F.regexp_replace(v.cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0")
     return F.when(v.isNull(), F.lit(None).cast("string")).when(
         (F.abs(v) >= 1e7) | ((F.abs(v) < 1e-3) & (v != 0)), wide).otherwise(plain)
+
+
+def article_label(idlink) -> Column:
+    """'ID' followed by the article id in decimal, as in the popularity reports."""
+    return F.concat(F.lit("ID"), _col(idlink).cast("string"))

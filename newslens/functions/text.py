@@ -22,6 +22,12 @@ def tokens(text) -> Column:
     return F.split(_col(text), " ", -1)
 
 
+def text_contains(text, word) -> Column:
+    """Literal, case-sensitive substring test: 'oil' is in 'soil' and the empty
+    word is in every text.  No pattern syntax is interpreted."""
+    return F.instr(_col(text), word) > 0
+
+
 def publish_day(date) -> Column:
     """The text of a publication date before its first space.
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslens.config import TRACKED_TOPICS, VOCABULARY_SIZE
-from newslens.functions.text import tokens
+from newslens.functions.text import text_contains, tokens
 from newslens.operators.vocabulary import top_words, vocabulary_arrays
 from newslens.operators.words import field_column
 from newslens.session import checkpoint_root
@@ -42,7 +42,7 @@ def topic_texts(news: DataFrame, field: str = "title", topics=TRACKED_TOPICS) ->
 def _matched_ranks(match: str) -> Column:
     if match == "substring":
         # Literal, case-sensitive substring test; the empty word is in every text.
-        hit = F.filter("vocab", lambda v: F.instr(F.col("text"), v["word"]) > 0)
+        hit = F.filter("vocab", lambda v: text_contains("text", v["word"]))
     elif match == "token":
         hit = F.filter("vocab", lambda v: F.array_contains(F.col("toks"), v["word"]))
     else:

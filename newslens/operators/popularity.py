@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.config import DAY_STRIDE, HOUR_STRIDE, SLICES
-from newslens.functions.feedback import decimal_text, platform_of, topic_of
+from newslens.functions.feedback import article_label, decimal_text, platform_of, topic_of
 from newslens.operators.ranking import global_positions
 
 GRAINS = {"hour": HOUR_STRIDE, "day": DAY_STRIDE}
@@ -74,7 +74,7 @@ def sort_by_article(popularity_rows: DataFrame) -> DataFrame:
 
 def report_line(idlink, value) -> F.Column:
     """'ID<id>:<average>' with the average in plain decimal notation."""
-    return F.concat(F.lit("ID"), F.col(idlink).cast("string"), F.lit(":"), decimal_text(value))
+    return F.concat(article_label(idlink), F.lit(":"), decimal_text(value))
 
 
 def popularity_report(feedback: DataFrame) -> DataFrame:
