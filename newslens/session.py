@@ -22,6 +22,11 @@ def build_session(master: str = "local[*]", app_name: str = "newslens",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming state (running word counts, sentiment totals) lives in RocksDB
+        # on local disk with changelog checkpoints, not in executor heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if master.startswith("local"):
         # Local Python workers import this package from the folder that holds it;
