@@ -338,3 +338,42 @@ TITLE_COOCCURRENCE_SQL = _cooccurrence_sql("Title", "substring")
 HEADLINE_COOCCURRENCE_SQL = _cooccurrence_sql("Headline", "substring")
 TITLE_COOCCURRENCE_TOKEN_SQL = _cooccurrence_sql("Title", "token")
 HEADLINE_COOCCURRENCE_TOKEN_SQL = _cooccurrence_sql("Headline", "token")
+
+
+def _matrix_rows_sql(cells_sql: str, field: str | None = None) -> str:
+    label = f"'{field}' AS field, " if field else ""
+    return f"""
+SELECT {label}topic, rank_i, word_i, list(n ORDER BY rank_j) AS counts
+FROM ({cells_sql}) GROUP BY topic, rank_i, word_i
+"""
+
+
+COOCCURRENCE_MATRIX_ROWS_SQL = _matrix_rows_sql(TITLE_COOCCURRENCE_SQL)
+COOCCURRENCE_REPORT_SQL = (_matrix_rows_sql(TITLE_COOCCURRENCE_SQL, "title") + " UNION ALL "
+                           + _matrix_rows_sql(HEADLINE_COOCCURRENCE_SQL, "headline"))
+
+
+def _vocabulary_matches_sql(k: int = VOCABULARY_SIZE, topics=TRACKED_TOPICS) -> str:
+    listed = ", ".join(f"'{t}'" for t in topics)
+    return f"""
+WITH vocab AS (
+  SELECT topic, rank, word FROM (
+    SELECT topic, word, row_number() OVER (PARTITION BY topic ORDER BY n DESC, word) AS rank
+    FROM (SELECT topic, word, count(*) AS n
+          FROM (SELECT Topic AS topic, unnest(string_split(Title, ' ')) AS word FROM news
+                WHERE Title IS NOT NULL AND Topic IN ({listed}))
+          GROUP BY topic, word))
+  WHERE rank <= {k}),
+texts AS MATERIALIZED (
+  SELECT row_number() OVER () AS tid, IDLink, Topic AS topic, Title AS text FROM news
+  WHERE Title IS NOT NULL AND Topic IN ({listed}))
+SELECT x.IDLink, x.topic,
+       CAST(coalesce(list(v.rank ORDER BY v.rank) FILTER (WHERE v.rank IS NOT NULL), [])
+            AS INTEGER[]) AS matched_ranks
+FROM texts x LEFT JOIN vocab v ON v.topic = x.topic AND contains(x.text, v.word)
+GROUP BY x.tid, x.IDLink, x.topic
+"""
+
+
+# Reference SQL (DuckDB) of the per-title vocabulary matches.
+VOCABULARY_MATCHES_SQL = _vocabulary_matches_sql()

@@ -195,3 +195,19 @@ SELECT r.platform, r.topic, CAST(r.rank AS INTEGER) AS rank, r.IDLink,
        CAST(r.value AS BIGINT) AS value, t.Title AS title
 FROM r LEFT JOIN t USING (IDLink) WHERE r.rank <= 10
 """
+
+POPULARITY_REPORT_SQL = f"""
+WITH h AS ({POPULARITY_HOURLY_SQL}), d AS ({POPULARITY_DAILY_SQL}),
+b AS (SELECT platform, topic, 'hour' AS grain, IDLink, avg_popularity FROM h
+      UNION ALL SELECT platform, topic, 'day', IDLink, avg_popularity FROM d)
+SELECT platform, topic, grain, IDLink, avg_popularity,
+       'ID' || CAST(IDLink AS VARCHAR) || ':' || CAST(avg_popularity AS VARCHAR) AS line
+FROM b
+"""
+
+POPULARITY_LINES_SQL = f"""
+SELECT platform, grain, topic, IDLink,
+       CAST(row_number() OVER (PARTITION BY platform, grain ORDER BY topic, IDLink) AS BIGINT) AS seq,
+       line
+FROM ({POPULARITY_REPORT_SQL}) WHERE avg_popularity IS NOT NULL
+"""

@@ -203,3 +203,11 @@ SELECT source_file, IDLink, CAST(count(*) AS BIGINT) AS n_rows,
        count(DISTINCT [{', '.join(_ALL)}]) > 1 AS conflicting
 FROM feedback GROUP BY source_file, IDLink HAVING count(*) > 1
 """
+
+FEEDBACK_INGEST_SQL = f"""
+SELECT {_PLATFORM_SQL} AS platform, {_TOPIC_SQL} AS topic, IDLink,
+       CAST(unnest(range(1, {SLICES + 1})) AS INTEGER) AS slice,
+       CAST(unnest([{', '.join(_ALL)}]) AS BIGINT) AS popularity
+FROM feedback
+WHERE strpos(source_file, '_') > 0 AND {_PLATFORM_SQL} IN ('Facebook', 'GooglePlus', 'LinkedIn')
+"""

@@ -75,3 +75,26 @@ def ingest_feedback(spark: SparkSession, base: str, out_dir: str, platforms=PLAT
     long.write.mode("overwrite").partitionBy("platform", "topic").parquet(f"{out_dir}/feedback_long")
     feedback_quarantine(wide, platforms).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return {"feedback_long": spark.read.parquet(f"{out_dir}/feedback_long").count()}
+
+
+# Reference SQL (DuckDB) of the typed article rows that pass validation.
+_SCORE_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _score_sql(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({col}, ' '), '{_SCORE_PATTERN}') "
+            f"THEN CAST(trim({col}, ' ') AS DOUBLE) END")
+
+
+NEWS_INGEST_SQL = f"""
+SELECT IDLink, Title AS title, Headline AS headline, Source AS source, Topic AS topic,
+       split_part(PublishDate, ' ', 1) AS publish_day,
+       CASE WHEN regexp_full_match(PublishDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                 THEN timezone('UTC', try_strptime(PublishDate, '%Y-%m-%d %H:%M:%S'))
+            WHEN regexp_full_match(PublishDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                 THEN timezone('UTC', try_strptime(PublishDate, '%Y-%m-%d')) END AS published_at,
+       {_score_sql('SentimentTitle')} AS sentiment_title,
+       {_score_sql('SentimentHeadline')} AS sentiment_headline,
+       Facebook AS facebook, GooglePlus AS googleplus, LinkedIn AS linkedin
+FROM news WHERE IDLink IS NOT NULL AND Title IS NOT NULL
+"""

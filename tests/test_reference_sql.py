@@ -11,6 +11,7 @@ from newslens.operators import (
     vocabulary,
     words,
 )
+from newslens.plans import ingest
 from newslens.plans import queries as q
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 from tests.conftest import data_dir
@@ -58,6 +59,14 @@ CASES = {
     "peak_hour": (q.peak_hour, series.PEAK_HOUR_SQL),
     "feedback_quality": (q.feedback_quality, series.FEEDBACK_QUALITY_SQL),
     "feedback_duplicate_ids": (q.feedback_duplicate_ids, series.FEEDBACK_DUPLICATE_IDS_SQL),
+    "news_ingest": (q.news_ingest, ingest.NEWS_INGEST_SQL),
+    "feedback_ingest": (q.feedback_ingest, series.FEEDBACK_INGEST_SQL),
+    "popularity_report": (q.popularity_report, popularity.POPULARITY_REPORT_SQL),
+    "popularity_lines": (q.popularity_lines, popularity.POPULARITY_LINES_SQL),
+    "cooccurrence_matrix_rows": (q.cooccurrence_matrix_rows,
+                                 cooccurrence.COOCCURRENCE_MATRIX_ROWS_SQL),
+    "cooccurrence_report": (q.cooccurrence_report, cooccurrence.COOCCURRENCE_REPORT_SQL),
+    "vocabulary_matches": (q.vocabulary_matches, cooccurrence.VOCABULARY_MATCHES_SQL),
 }
 
 
