@@ -173,3 +173,8 @@ SELECT IDLink, platform, CAST(slice AS INTEGER) AS slice,
        CAST(count(*) AS BIGINT) AS n_readings
 FROM r WHERE slice BETWEEN 1 AND {SLICES} GROUP BY IDLink, platform, slice
 """
+
+FIRST_ARRIVALS_SQL = """
+SELECT poll_id, IDLink, platform, polled_at, popularity, received_at FROM popularity_polls
+QUALIFY row_number() OVER (PARTITION BY poll_id ORDER BY received_at) = 1
+"""
