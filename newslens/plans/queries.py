@@ -394,6 +394,12 @@ def final_popularity_check(spark: SparkSession, data_dir: str) -> DataFrame:
                                              feedback_table(spark, data_dir))
 
 
+def popularity_growth_after_48h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popularity gained after the 48-hour series, per platform and topic."""
+    return engagement.popularity_growth_after_48h(news_table(spark, data_dir, with_position=True),
+                                                  feedback_table(spark, data_dir))
+
+
 def platform_reach_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """GooglePlus and LinkedIn popularity relative to Facebook per article."""
     return engagement.platform_reach_ratio(news_table(spark, data_dir, with_position=True))
