@@ -95,9 +95,13 @@ def near_duplicate_titles(news: DataFrame, threshold: float = 0.8, bands: int =
 def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
     """Smallest vertex id of each vertex's connected component: (id, component).
 
-    Labels propagate along edges in both directions until none changes; each
-    round's labels are checkpointed to the shared folder, which bounds the plan
-    and lets a lost executor recompute only the last round."""
+    Labels propagate along edges in both directions until none changes, and
+    after each round every label also takes its own label's label (pointer
+    jumping), so a long chain needs about log(length) rounds rather than its
+    length.  Labels only decrease and never leave their component, so the
+    fixed point is the component's smallest id.  Each round's labels are
+    checkpointed to the shared folder, which bounds the plan and lets a lost
+    executor recompute only the last round."""
     spark = edges.sparkSession
     checkpoint_root(spark)
     both = edges.select(F.col("src"), F.col("dst")).unionByName(
@@ -108,6 +112,9 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
         pushed = both.join(labels, both["src"] == labels["id"]).select(
             F.col("dst").alias("id"), F.col("label"))
         new = pushed.unionByName(labels).groupBy("id").agg(F.min("label").alias("label"))
+        hop = new.select(F.col("id").alias("label"), F.col("label").alias("next"))
+        new = new.join(hop, "label", "left").select(
+            "id", F.least("label", F.coalesce("next", "label")).alias("label"))
         new = new.checkpoint(eager=True)
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(
             F.col("label") != F.col("old")).limit(1).count()

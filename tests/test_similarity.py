@@ -161,3 +161,15 @@ def test_keyword_rank_is_pagerank(spark):
         assert abs(sum(scores[(topic, wd)] for _, wd in words) - 1) < 1e-9
         for (r, wd) in words:
             assert abs(scores[(topic, wd)] - pr[r - 1]) < 1e-8
+
+
+def test_components_of_a_long_chain(spark):
+    from newslens.operators.similarity import connected_components
+
+    # A made-up chain 1-2-...-300 and a separate pair; without pointer jumping the
+    # chain would need about 300 rounds, more than the round limit.
+    edges = [(i, i + 1) for i in range(1, 300)] + [(500, 400)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    got = {r.id: r.component for r in connected_components(df, max_iter=30).collect()}
+    assert all(got[i] == 1 for i in range(1, 301))
+    assert got[400] == got[500] == 400
