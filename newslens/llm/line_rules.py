@@ -121,6 +121,10 @@ def clean_documents(docs: DataFrame, min_words: int = 50, max_repeated: int = 50
 
 
 def keep_clean_documents(docs: DataFrame, **limits) -> DataFrame:
-    """``docs`` without rejected rows, and without failing lines in the others."""
-    judged = clean_documents(docs, with_row=True, **limits).where("kept")
+    """``docs`` without rejected rows, and without failing lines in the others.
+
+    The filter also names a generated number, because Spark would otherwise move it
+    below the measurements and repeat them for every word."""
+    judged = clean_documents(docs, with_row=True, **limits).withColumn("number", F.monotonically_increasing_id())
+    judged = judged.where(F.col("kept") & (F.col("number") >= 0))
     return with_text(judged.select("row", F.col("clean_text").alias("new_text")), docs)
