@@ -90,8 +90,9 @@ class QualityModel:
 
 
 def train(examples: list[tuple[str, int]], s: CompressionSettings) -> QualityModel:
-    """Every second example builds the dictionaries, the others calibrate."""
-    build, rest = examples[::2], examples[1::2]
+    """Every second example of either label builds the dictionaries, the others calibrate."""
+    by_label = [[e for e in examples if e[1] == label] for label in (0, 1)]
+    build, rest = ([e for group in by_label for e in group[k::2]] for k in (0, 1))
     good, bad = (build_dictionary([t for t, y in build if y == label], s) for label in (1, 0))
     difference = size_difference(good, bad, s)
     x = np.array([difference(t) for t, _ in rest], float)

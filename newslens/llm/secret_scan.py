@@ -24,11 +24,13 @@ ASSIGNMENT = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20
 CERTAIN = (("assign", ASSIGNMENT, 2, 12),
            ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
            ("hex", r"(?<![0-9a-f])[0-9a-f]{16,}", 0, 16))
+PREFIXES = "gh[pousr]_|glpat-|sk-|sk_live_|xox[abp]-|AIza|hf_"
 # Kinds that are reported only if their value stays with its owner.
 POSSIBLE = (("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----", 0, 1),
-            ("provider", r"\b(?:gh[pousr]_|glpat-|sk-|sk_live_|xox[abp]-|AIza|hf_)[A-Za-z0-9_-]{16,}", 0, 1),
+            ("provider", rf"\b(?:{PREFIXES})[A-Za-z0-9_-]{{16,}}", 0, 1),
             ("signed", r"\beyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 1),
-            ("opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[^A-Z\s]{0,40}[A-Z])(?=[^a-z\s]{0,40}[a-z])"
+            ("opaque", rf"(?<![A-Za-z0-9+/_-])(?!{PREFIXES}|eyJ)"
+                       r"(?=[A-Za-z+/_-]{0,40}[0-9])(?=[^A-Z\s]{0,40}[A-Z])(?=[^a-z\s]{0,40}[a-z])"
                        r"[A-Za-z0-9+/_-]{24,}", 0, 1))
 SPAN = "array<struct<start:long,rank:int,end:long,kind:string,value:string>>"
 

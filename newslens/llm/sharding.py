@@ -39,6 +39,8 @@ def find_splitters(keyed: DataFrame, shards: int, tolerance: float) -> list[str]
     """``shards`` - 1 keys, ascending; a shard starts with the first key that is not
     below its splitter.  ``keyed`` has (key, size)."""
     total = keyed.agg(F.sum("size")).first()[0] or 0
+    if not total:
+        return []
     splitters = [Splitter(total * i / shards) for i in range(1, shards)]
     for digits in range(2, KEY_DIGITS + 1, 2):
         open_ones = [s for s in splitters if not s.settled]
