@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A valid score, once surrounding spaces are trimmed: a decimal number with '.' as
 # the point, an optional sign and an optional exponent.  'n/a', decimal commas and
 # empty strings are not valid.
-SCORE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+SCORE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:

@@ -125,6 +125,8 @@ def _pagerank_group(pdf: pd.DataFrame, damping: float, tol: float, max_iter: int
         pr = nxt
         if done:
             break
+    else:
+        raise RuntimeError(f"ranks are not settled after {max_iter} rounds")
     return pd.DataFrame({"topic": nodes["topic"].to_numpy(), "word": nodes["word_i"].to_numpy(),
                          "score": pr})
 

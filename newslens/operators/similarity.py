@@ -121,6 +121,8 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components are not settled after {max_iter} rounds")
     return labels.withColumnRenamed("label", "component")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,8 @@ def feedback_file_names(platforms=PLATFORMS, topics=TRACKED_TOPICS) -> list[str]
 def read_feedback_files(spark: SparkSession, base: str, platforms=PLATFORMS,
                         topics=TRACKED_TOPICS, n_slices: int = SLICES,
                         extension: str = ".csv", **csv_options) -> DataFrame:
-    """Read the wide '<Platform>_<Topic>.csv' files in one scan.
+    """Read the wide '<Platform>_<Topic>.csv' files, each by its own header, so that
+    their columns may stand in any order.
 
     Each row is tagged with ``source_file`` from the name of the file it came
     from.  A missing file is an error, not a silent gap.  IDs and slices are read
@@ -50,4 +53,5 @@ def read_feedback_files(spark: SparkSession, base: str, platforms=PLATFORMS,
     missing = [p for p in paths if not path_exists(spark, p)]
     if missing:
         raise FileNotFoundError("feedback files not found: " + ", ".join(missing))
-    return _wide_csv(csv_reader(spark, **csv_options).csv(paths), n_slices)
+    return reduce(DataFrame.unionByName,
+                  [_wide_csv(csv_reader(spark, **csv_options).csv(p), n_slices) for p in paths])
