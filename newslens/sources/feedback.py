@@ -53,5 +53,7 @@ def read_feedback_files(spark: SparkSession, base: str, platforms=PLATFORMS,
     missing = [p for p in paths if not path_exists(spark, p)]
     if missing:
         raise FileNotFoundError("feedback files not found: " + ", ".join(missing))
-    return reduce(DataFrame.unionByName,
-                  [_wide_csv(csv_reader(spark, **csv_options).csv(p), n_slices) for p in paths])
+    files = [csv_reader(spark, **csv_options).csv(p) for p in paths]
+    if len({tuple(f.columns) for f in files}) == 1:  # one scan will do
+        return _wide_csv(csv_reader(spark, **csv_options).csv(paths), n_slices)
+    return reduce(DataFrame.unionByName, [_wide_csv(f, n_slices) for f in files])
