@@ -17,7 +17,7 @@ from newslens.operators.articles import last_rows
 
 POLL_COLUMNS = ("poll_id", "IDLink", "platform", "polled_at", "popularity", "received_at")
 _SLICE_MICROS = 20 * 60 * 1_000_000
-_HOUR_MICROS = 3600 * 1_000_000
+_DAY_MICROS = 24 * 3600 * 1_000_000
 
 
 def first_arrivals(polls: DataFrame) -> DataFrame:
@@ -74,10 +74,14 @@ def series_from_polls(clean: DataFrame, starts: DataFrame, n_slices: int = SLICE
     (start + 20(k-1) min, start + 20k min]; per (IDLink, platform, slice) the
     latest reading (ties to the largest) and the number of readings.
 
-    The join to the articles is on IDLink; a heavily polled article makes one
-    skewed join key, which adaptive execution splits."""
-    readings = clean.where(F.col("popularity").isNotNull())
-    joined = readings.join(starts, "IDLink")
+    Articles meet their polls by IDLink and day: each article has a row for every
+    day that its slices can touch, so a heavily polled article is spread over
+    several tasks and polls outside its days drop out in the join."""
+    day = lambda c: F.floor(F.unix_micros(c) / F.lit(_DAY_MICROS))
+    days = -(-n_slices * _SLICE_MICROS // _DAY_MICROS)
+    readings = clean.where(F.col("popularity").isNotNull()).withColumn("day", day("polled_at"))
+    spread = starts.withColumn("day", F.explode(F.sequence(day("start"), day("start") + days)))
+    joined = readings.join(spread, ["IDLink", "day"])
     diff = F.unix_micros("polled_at") - F.unix_micros("start")
     k = F.floor((diff + F.lit(_SLICE_MICROS - 1)) / F.lit(_SLICE_MICROS))
     sliced = joined.withColumn("slice", k).where(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from newslens.functions.text import word_set
 from newslens.operators.articles import last_rows
-from newslens.session import checkpoint_root
+from newslens.session import stored
 
 
 def title_sets(news: DataFrame, min_words: int = 3) -> DataFrame:
@@ -35,8 +35,9 @@ def set_groups(sets: DataFrame) -> DataFrame:
 
 
 def set_members(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """(set_id, IDLink) for every article, joined back on the word set; a set
-    shared by very many articles is one skewed key that adaptive execution splits."""
+    """(set_id, IDLink) for every article, joined back on the word set.  Both sides must
+    come from stored tables: then adaptive execution can split a set that very many
+    articles share."""
     return sets.join(groups.select("ws", "set_id"), "ws").select("set_id", "IDLink")
 
 
@@ -76,8 +77,8 @@ def near_duplicate_titles(news: DataFrame, threshold: float = 0.8, bands: int =
 
     Articles with identical sets pair with each other at 1.0; these pairs are
     results, so their number grows with the square of a set's copies."""
-    sets = title_sets(news)
-    groups = set_groups(sets)
+    sets = stored(title_sets(news), "title-sets")
+    groups = stored(set_groups(sets), "title-set-groups")
     members = set_members(sets, groups)
     ma = members.select(F.col("set_id").alias("set_a"), F.col("IDLink").alias("x"))
     mb = members.select(F.col("set_id").alias("set_b"), F.col("IDLink").alias("y"))
@@ -96,30 +97,28 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
     """Smallest vertex id of each vertex's connected component: (id, component).
 
     Labels propagate along edges in both directions until none changes, and
-    after each round every label also takes its own label's label (pointer
-    jumping), so a long chain needs about log(length) rounds rather than its
-    length.  Labels only decrease and never leave their component, so the
+    after each round every label also takes the label its own label had before
+    (pointer jumping), so a long chain needs about log(length) rounds rather than
+    its length.  Labels only decrease and never leave their component, so the
     fixed point is the component's smallest id.  Each round's labels are
-    checkpointed to the shared folder, which bounds the plan and lets a lost
-    executor recompute only the last round."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = edges.select(F.col("src"), F.col("dst")).unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint(eager=True)
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).select(
-        F.col("src").alias("id"), "label").checkpoint(eager=True)
+    written to the shared folder, which bounds the plan, lets a lost executor
+    recompute only the last round, and lets adaptive execution split a vertex or
+    label that very many others share."""
+    both = stored(edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))), "edges")
+    labels = stored(both.groupBy("src").agg(F.min("dst").alias("label")).select(
+        F.col("src").alias("id"), F.least("src", "label").alias("label")), "component-labels")
     for _ in range(max_iter):
         pushed = both.join(labels, both["src"] == labels["id"]).select(
             F.col("dst").alias("id"), F.col("label"))
-        new = pushed.unionByName(labels).groupBy("id").agg(F.min("label").alias("label"))
-        hop = new.select(F.col("id").alias("label"), F.col("label").alias("next"))
-        new = new.join(hop, "label", "left").select(
-            "id", F.least("label", F.coalesce("next", "label")).alias("label"))
-        new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
+        low = pushed.unionByName(labels).groupBy("id").agg(F.min("label").alias("label"))
+        hop = labels.select(F.col("id").alias("label"), F.col("label").alias("next"))
+        new = stored(low.join(hop, "label", "left").select(
+            "id", F.least("label", F.coalesce("next", "label")).alias("label")), "component-labels")
+        settled = new.join(labels.withColumnRenamed("label", "old"), "id").where(
+            F.col("label") != F.col("old")).isEmpty()
         labels = new
-        if changed == 0:
+        if settled:
             break
     else:
         raise RuntimeError(f"components are not settled after {max_iter} rounds")
@@ -133,8 +132,8 @@ def duplicate_article_groups(news: DataFrame, threshold: float = 0.8, bands: int
 
     Exact copies are linked as a star to their set's smallest id and similar
     sets by their representatives, so edges stay linear in the articles."""
-    sets = title_sets(news)
-    groups = set_groups(sets)
+    sets = stored(title_sets(news), "title-sets")
+    groups = stored(set_groups(sets), "title-set-groups")
     star = set_members(sets, groups.where(F.col("n_ids") > 1)).select(
         F.col("set_id").alias("src"), F.col("IDLink").alias("dst")).where(
         F.col("src") != F.col("dst"))

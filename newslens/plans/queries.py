@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.config import TRACKED_TOPICS, VOCABULARY_SIZE
-from newslens.operators import approx, articles, engagement, keywords, polls, similarity
+from newslens.operators import approx, articles, engagement, insights, keywords, polls, similarity
 from newslens.operators import cooccurrence as co
 from newslens.operators import popularity as pop
 from newslens.operators import sentiment as sen
@@ -419,6 +419,31 @@ def poll_series_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.series_from_polls(polls.clean_polls(polls_table(spark, data_dir)), starts)
 
 
+def poll_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeats, failures, delays and unknown articles in the poll log per day and platform."""
+    return insights.poll_log_quality(polls_table(spark, data_dir), news_table(spark, data_dir))
+
+
+# Publishing -----------------------------------------------------------------------
+
+
+def attention_half_life(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon articles reach half of their 48-hour popularity, per platform and topic."""
+    return insights.attention_half_life(feedback_table(spark, data_dir))
+
+
+def popularity_by_publish_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popularity by weekday and hour of publication per platform."""
+    return insights.popularity_by_publish_hour(feedback_table(spark, data_dir),
+                                               news_table(spark, data_dir, with_position=True))
+
+
+def topic_sentiment_by_platform_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean title sentiment by popularity decile per platform."""
+    return insights.sentiment_by_reach(feedback_table(spark, data_dir),
+                                       news_table(spark, data_dir, with_position=True))
+
+
 # Whole analysis ---------------------------------------------------------------------
 
 

@@ -55,6 +55,18 @@ def test_no_cross_joins(spark, name):
     assert not any(node in text for node in CROSS_NODES)
 
 
+def test_polls_of_one_article_are_spread_by_day(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(q.poll_series_reconstruction(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    keys = re.findall(r"^Arguments: hashpartitioning\(([^)]*), \d+\)", text, flags=re.M)
+    assert any(re.match(r"IDLink#\d+L, day#\d+L$", k) for k in keys)
+    assert any(re.match(r"IDLink#\d+L, platform#\d+, slice#\d+L$", k) for k in keys)
+
+
 def test_topic_filter_reaches_the_scan(spark):
     text = plan(q.title_top_words(spark, data_dir("sf0.001")))
     assert "PushedFilters: [In(Topic, [economy,microsoft,obama,palestine])" in text

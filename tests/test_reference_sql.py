@@ -5,6 +5,7 @@ import pytest
 from newslens.operators import (
     articles,
     cooccurrence,
+    insights,
     popularity,
     sentiment,
     series,
@@ -66,6 +67,8 @@ CASES = {
     "cooccurrence_matrix_rows": (q.cooccurrence_matrix_rows,
                                  cooccurrence.COOCCURRENCE_MATRIX_ROWS_SQL),
     "cooccurrence_report": (q.cooccurrence_report, cooccurrence.COOCCURRENCE_REPORT_SQL),
+    "attention_half_life": (q.attention_half_life, insights.ATTENTION_HALF_LIFE_SQL),
+    "poll_log_quality": (q.poll_log_quality, insights.POLL_LOG_QUALITY_SQL),
     "vocabulary_matches": (q.vocabulary_matches, cooccurrence.VOCABULARY_MATCHES_SQL),
 }
 
