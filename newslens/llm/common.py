@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newslens.session import work_dir
-
 
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the id and the text, as ``doc_id`` and ``text``, so that no other
@@ -25,16 +23,6 @@ def with_text(changed: DataFrame, docs: DataFrame) -> DataFrame:
     return changed.select(*[v.alias(c) for c, v in columns.items()])
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
-
-    Later steps then neither repeat its work nor depend on the executors that
-    did it, and Spark knows its size when it chooses a join."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def id_remainder(id_col: str, divisor: int) -> Column:
     """crc32 of the id written as text, modulo ``divisor``: a split into folds
     that stays the same when rows are added."""

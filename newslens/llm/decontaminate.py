@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslens.llm.common import id_and_text, stored
+from newslens.llm.common import id_and_text
+from newslens.session import stored
 
 EDGES = re.compile(r"^\W+|\W+$")
 BASE = np.uint64(0x100000001B3)

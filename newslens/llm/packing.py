@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from newslens.llm.common import id_and_text, stored
+from newslens.llm.common import id_and_text
+from newslens.session import stored
 
 # These separate words for str.split() but not for the tokenizer.
 CONTROLS = re.compile("[\x1c-\x1f]")

@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newslens.llm.common import stored, with_text
+from newslens.llm.common import with_text
 from newslens.llm.line_rules import bound
+from newslens.session import stored
 
 ASSIGNMENT = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
               r"""([A-Za-z0-9+/_.=-]+)""")
@@ -65,10 +66,16 @@ def listed(spans: Column) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def row_key() -> Column:
+    """Tells rows apart by id and text, so that one that repeats an id, or has none, keeps
+    its own spans."""
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("row_key")
+
+
 def find_secrets(docs: DataFrame, owner_cols: tuple[str, ...] = ("source",),
                  repository_cols: tuple[str, ...] = ("source", "lang"), max_owners: int = 1,
                  max_repositories: int = 3) -> DataFrame:
-    """(doc_id, found) for every row of ``docs``: its secrets in order of place.
+    """(doc_id, found, row_key) for every row of ``docs``: its secrets in order of place.
 
     ``found`` is an array of (start, rank, end, kind, value); rank orders kinds that
     start together.  Possible secrets are reported if their value occurs with at most
@@ -81,20 +88,21 @@ def find_secrets(docs: DataFrame, owner_cols: tuple[str, ...] = ("source",),
     key = lambda cols: F.xxhash64(*[F.col(c) for c in cols])
     spans = stored(docs.select(
         F.col("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"), key(owner_cols).alias("owner"),
-        key(repository_cols).alias("repository")).select(
-        "doc_id", "owner", "repository", F.sort_array(search(kinds[:len(CERTAIN)])).alias("certain"),
+        key(repository_cols).alias("repository"), row_key()).select(
+        "doc_id", "row_key", "owner", "repository", F.sort_array(search(kinds[:len(CERTAIN)])).alias("certain"),
         search(kinds[len(CERTAIN):]).alias("possible")), "secret-candidates")
     overlaps = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
     open_spans = F.filter("possible", lambda p: ~F.exists("certain", lambda c: overlaps(p, c)))
     candidates = spans.where(F.size("possible") > 0).select(
-        "doc_id", "owner", "repository", F.explode(open_spans).alias("span")).withColumn("value", F.xxhash64("span.value"))
+        "row_key", "owner", "repository", F.explode(open_spans).alias("span")).withColumn("value", F.xxhash64("span.value"))
     owners, repositories = (candidates.select("value", c).distinct().groupBy("value").agg(F.count(F.lit(1)).alias("n"))
                             for c in ("owner", "repository"))
     copied = owners.where(F.col("n") > max_owners).select("value").union(
         repositories.where(F.col("n") > max_repositories).select("value")).distinct()
-    live = candidates.join(copied, "value", "left_anti").groupBy("doc_id").agg(F.collect_set("span").alias("live"))
-    return spans.join(live, "doc_id", "left").select("doc_id", F.when(
-        F.col("live").isNull(), F.col("certain")).otherwise(F.sort_array(F.concat("certain", "live"))).alias("found"))
+    live = candidates.join(copied, "value", "left_anti").groupBy("row_key").agg(F.collect_set("span").alias("live"))
+    return spans.join(live, "row_key", "left").select("doc_id", F.when(
+        F.col("live").isNull(), F.col("certain")).otherwise(
+        F.sort_array(F.concat("certain", "live"))).alias("found"), "row_key")
 
 
 def secret_report(docs: DataFrame, **settings) -> DataFrame:
@@ -112,8 +120,8 @@ def secret_report(docs: DataFrame, **settings) -> DataFrame:
 def redact(docs: DataFrame, mask: str = "[SECRET]", **settings) -> DataFrame:
     """``docs`` with every secret in its text replaced by ``mask``; rows without one are
     unchanged."""
-    secrets = stored(find_secrets(docs, **settings).where(F.size("found") > 0).dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("secret_id"), "found"), "secrets")
+    secrets = stored(find_secrets(docs, **settings).where(F.size("found") > 0).dropDuplicates(["row_key"]).select(
+        "row_key", "found"), "secrets")
 
     def cut(row_text: Column, found: Column) -> Column:
         done = F.aggregate(found, F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts")),
@@ -124,7 +132,6 @@ def redact(docs: DataFrame, mask: str = "[SECRET]", **settings) -> DataFrame:
         return bound(done, lambda d: F.concat(F.array_join(d["parts"], ""), F.substring(
             row_text, (d["at"] + 1).cast("int"), F.length(row_text))))
 
-    row = docs.select(F.struct(*docs.columns).alias("row"))
-    joined = row.join(secrets, F.col("row.doc_id") == F.col("secret_id"), "left")
+    joined = docs.select(F.struct(*docs.columns).alias("row"), row_key()).join(secrets, "row_key", "left")
     text = F.when(F.col("found").isNull(), F.col("row.text")).otherwise(cut(F.col("row.text"), F.col("found")))
     return with_text(joined.select("row", text.alias("new_text")), docs)

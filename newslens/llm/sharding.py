@@ -18,8 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslens.llm.common import id_and_text, stored
+from newslens.llm.common import id_and_text
 from newslens.operators.ranking import global_positions
+from newslens.session import stored
 
 KEY_DIGITS = 32
 

@@ -26,8 +26,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslens.llm.common import id_and_text, stored
+from newslens.llm.common import id_and_text
 from newslens.operators.similarity import connected_components
+from newslens.session import stored
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 SEED = 42
@@ -170,6 +171,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each component."""
+    """``docs`` with only the smallest doc_id of each component.  Rows without an id stay,
+    and so do all rows that share the smallest id."""
     extra = near_duplicates(docs, shingle_words, max_bits).where("doc_id != component_id")
     return docs.join(stored(extra.select("doc_id"), "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
