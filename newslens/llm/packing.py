@@ -24,41 +24,56 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from newslens.llm.common import id_and_text
 from newslens.session import stored
 
-# These separate words for str.split() but not for the tokenizer.
-CONTROLS = re.compile("[\x1c-\x1f]")
-SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+# White space that the tokenizer drops.
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# Letters of which the tokenizer changes nothing but the case.
+LETTERS = "a-zA-ZÀ-ÖØ-öø-ÿ"
+RARE = re.compile(f"[^!-~{LETTERS}]")
+# What is looked up as one: a whole word if it has a rare character, else each contraction,
+# run of letters, digit and run of signs.  The tokenizer splits there too.
+UNIT = re.compile(rf"(?<![^{SPACE}])[!-~{LETTERS}]*+[^{SPACE}!-~{LETTERS}][^{SPACE}]*"
+                  rf"|'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[{LETTERS}]+|[0-9]|[^{SPACE}{LETTERS}0-9]+")
 
 
-def token_bytes(path: str, keep_words: int = 300_000):
+def token_bytes(path: str, keep_units: int = 300_000):
     """A function from texts to their token ids as little-endian unsigned 32-bit bytes.
 
-    Tokens never cross white space, so a word's ids are looked up once and remembered,
-    up to ``keep_words`` of them."""
+    Tokens never cross units, so a unit's ids are looked up once and remembered, up to
+    ``keep_units`` of them.  Most units need only the tokenizer's merges; words with a
+    rare character pass through all its steps."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
+    merges = Tokenizer(tokenizer.model)
+    merges.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+    vocabulary = tokenizer.get_vocab()
+    last = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that end a unit
+    last[[i for token, i in vocabulary.items() if token.endswith(tokenizer.model.end_of_word_suffix)]] = True
     known: dict[str, bytes] = {}
 
-    def learn(words: list[str]) -> None:
-        e = tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(e.ids, "<u4").tobytes()
-        starts = np.fromiter((a for a, _ in e.offsets), np.int64, len(e.ids))
-        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-        cuts = (4 * np.searchsorted(starts, ends)).tolist()
-        known.update(zip(words, [ids[a:b] for a, b in zip([0, *cuts], cuts)]))
-
     def encode(texts: list[str]) -> list[bytes]:
-        if len(known) > keep_words:
+        if len(known) > keep_units:
             known.clear()
-        words = [SPACE.split(t) if CONTROLS.search(t) else t.split() for t in texts]
-        new = list(set().union(*words).difference(known))
-        for start in range(0, len(new), 1000):
-            learn(new[start:start + 1000])
-        return [b"".join(map(known.__getitem__, w)) for w in words]
+        units = [UNIT.findall(t) for t in texts]
+        new = set().union(*units).difference(known)
+        rare = list(filter(RARE.search, new))
+        for start in range(0, len(rare), 1000):
+            part = rare[start:start + 1000]
+            found = tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            known.update((u, array("I", e.ids).tobytes()) for u, e in zip(part, found))
+        plain = list(new.difference(rare))
+        for start in range(0, len(plain), 1000):
+            part = plain[start:start + 1000]
+            ids = np.array(merges.encode_batch_fast([" ".join(part).lower()], add_special_tokens=False)[0].ids, "<u4")
+            cuts = (4 * np.flatnonzero(last[ids]) + 4).tolist()
+            joined = ids.tobytes()
+            known.update(zip(part, [joined[a:b] for a, b in zip([0, *cuts], cuts)], strict=True))
+        return [b"".join(map(known.__getitem__, u)) for u in units]
 
     return encode
 
