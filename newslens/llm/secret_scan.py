@@ -3,8 +3,9 @@
 Assignments to secret-like names, cloud access keys and long hexadecimal strings are
 always reported.  Other candidates (private keys, provider tokens, signed web tokens,
 opaque strings) are common in harmless text, so their values are counted over the
-whole corpus: a value found with several owners and repositories is a widely copied
-example, one that stays with its owner looks like a live credential and is reported.
+whole corpus: a value that many owners use in texts of their own is a widely copied
+example, any other looks like a live credential and is reported.  Equal and nearly equal
+texts count once, as a secret does not become harmless when its document is copied.
 
 Spans are worked out with Spark's own functions: the pieces of the text between the
 matches and the matches themselves, laid end to end, give each match its place.
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslens.llm.common import with_text
-from newslens.llm.line_rules import bound
+from newslens.llm.line_rules import SPACE, bound, window_hashes
 from newslens.session import stored
 
 ASSIGNMENT = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
@@ -26,7 +27,7 @@ CERTAIN = (("assign", ASSIGNMENT, 2, 12),
            ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
            ("hex", r"(?<![0-9a-f])[0-9a-f]{16,}", 0, 16))
 PREFIXES = "gh[pousr]_|glpat-|sk-|sk_live_|xox[abp]-|AIza|hf_"
-# Kinds that are reported only if their value stays with its owner.
+# Kinds that are reported unless their value is a widely copied example.
 POSSIBLE = (("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----", 0, 1),
             ("provider", rf"\b(?:{PREFIXES})[A-Za-z0-9_-]{{16,}}", 0, 1),
             ("signed", r"\beyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", 0, 1),
@@ -72,15 +73,46 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("row_key")
 
 
+def text_marks(text: Column, marks: int = 4, hashes: int = 2, shingle_words: int = 3) -> Column:
+    """``marks`` numbers, each made of ``hashes`` min-hashes of the text's word shingles.
+    Equal texts have all of them in common, near copies most likely one or more, and texts
+    written apart none."""
+    words = F.array_remove(F.split(F.lower(text), SPACE), "")
+    shingles = bound(words, lambda w: F.when(F.size(w) >= shingle_words, window_hashes(w, shingle_words)).otherwise(
+        F.array(F.xxhash64(w))))
+    least = lambda s, seed: F.array_min(F.transform(s, lambda x: F.xxhash64(x, F.lit(seed))))
+    return bound(shingles, lambda s: F.array(*[
+        F.xxhash64(F.lit(m), *[least(s, m * hashes + k) for k in range(hashes)]) for m in range(marks)]))
+
+
+def copied_values(uses: DataFrame, max_owners: int, max_repositories: int) -> DataFrame:
+    """(value): the values that more than ``max_owners`` owners and ``max_repositories``
+    repositories use in texts of their own.
+
+    ``uses`` has (value, owner, repository, marks).  Of the marks of a text, the one that
+    most texts with the value share names its group of near copies; a group counts for one
+    of its owners."""
+    owners = uses.select("value", "owner").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    spread = stored(uses.join(owners.where(F.col("n") > max_owners), "value", "left_semi").distinct(), "spread-secrets")
+    marked = spread.withColumn("mark", F.explode("marks"))
+    sizes = marked.groupBy("value", "mark").agg(F.count(F.lit(1)).alias("n"))
+    grouped = marked.join(sizes, ["value", "mark"]).groupBy("value", "owner", "repository", "marks").agg(
+        F.max(F.struct("n", "mark"))["mark"].alias("near"))
+    one = F.min(F.struct(F.xxhash64("near", "owner", "repository"), "owner", "repository")).alias("one")
+    return grouped.groupBy("value", "near").agg(one).groupBy("value").agg(
+        F.count_distinct("one.owner").alias("owners"), F.count_distinct("one.repository").alias("repositories")).where(
+        (F.col("owners") > max_owners) & (F.col("repositories") > max_repositories)).select("value")
+
+
 def find_secrets(docs: DataFrame, owner_cols: tuple[str, ...] = ("source",),
-                 repository_cols: tuple[str, ...] = ("source", "lang"), max_owners: int = 1,
-                 max_repositories: int = 3) -> DataFrame:
+                 repository_cols: tuple[str, ...] = ("source", "lang"), max_owners: int = 9,
+                 max_repositories: int = 9) -> DataFrame:
     """(doc_id, found, row_key) for every row of ``docs``: its secrets in order of place.
 
     ``found`` is an array of (start, rank, end, kind, value); rank orders kinds that
-    start together.  Possible secrets are reported if their value occurs with at most
-    ``max_owners`` owners and ``max_repositories`` repositories, and no certain secret
-    covers them.  A null text counts as empty and a null owner as an owner of its own.
+    start together.  Possible secrets are reported unless a certain secret covers them or
+    more than ``max_owners`` owners and ``max_repositories`` repositories use their value
+    in texts of their own.  A null text counts as empty and a null owner as an owner of its own.
     Repeated rows are reported alike; an empty table gives an empty result."""
     text = F.col("text")
     kinds = [(rank, *k) for rank, k in enumerate(CERTAIN + POSSIBLE)]
@@ -90,15 +122,14 @@ def find_secrets(docs: DataFrame, owner_cols: tuple[str, ...] = ("source",),
         F.col("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"), key(owner_cols).alias("owner"),
         key(repository_cols).alias("repository"), row_key()).select(
         "doc_id", "row_key", "owner", "repository", F.sort_array(search(kinds[:len(CERTAIN)])).alias("certain"),
-        search(kinds[len(CERTAIN):]).alias("possible")), "secret-candidates")
+        search(kinds[len(CERTAIN):]).alias("possible"), "text").select(
+        "doc_id", "row_key", "owner", "repository", "certain", "possible",
+        F.when(F.size("possible") > 0, text_marks(text)).alias("marks")), "secret-candidates")
     overlaps = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
     open_spans = F.filter("possible", lambda p: ~F.exists("certain", lambda c: overlaps(p, c)))
     candidates = spans.where(F.size("possible") > 0).select(
-        "row_key", "owner", "repository", F.explode(open_spans).alias("span")).withColumn("value", F.xxhash64("span.value"))
-    owners, repositories = (candidates.select("value", c).distinct().groupBy("value").agg(F.count(F.lit(1)).alias("n"))
-                            for c in ("owner", "repository"))
-    copied = owners.where(F.col("n") > max_owners).select("value").union(
-        repositories.where(F.col("n") > max_repositories).select("value")).distinct()
+        "row_key", "owner", "repository", "marks", F.explode(open_spans).alias("span")).withColumn("value", F.xxhash64("span.value"))
+    copied = copied_values(candidates.select("value", "owner", "repository", "marks"), max_owners, max_repositories)
     live = candidates.join(copied, "value", "left_anti").groupBy("row_key").agg(F.collect_set("span").alias("live"))
     return spans.join(live, "row_key", "left").select("doc_id", F.when(
         F.col("live").isNull(), F.col("certain")).otherwise(
