@@ -2,9 +2,10 @@
 
 Assignments to secret-like names, cloud access keys and long hexadecimal strings are
 always reported.  Other candidates (private keys, provider tokens, signed web tokens,
-opaque strings) are common in harmless text, so their values are counted over the
-whole corpus: a value that many owners use in texts of their own is a widely copied
-example, any other looks like a live credential and is reported.  Equal and nearly equal
+opaque strings) are common in harmless text and are reported only if they look live.
+To tell, the values of all kinds are counted over the whole corpus, wherever they stand: a
+value that many owners use in texts of their own is a widely copied example, any other
+looks like a live credential.  Equal and nearly equal
 texts count once, as a secret does not become harmless when its document is copied.
 
 Spans are worked out with Spark's own functions: the pieces of the text between the
@@ -39,7 +40,7 @@ SPAN = "array<struct<start:long,rank:int,end:long,kind:string,value:string>>"
 
 def matches(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
     """Spans of the leftmost non-overlapping matches whose ``group`` has at least
-    ``least`` characters, in code points, end exclusive."""
+    ``least`` characters, in code points, end exclusive.  The group is the span's value."""
 
     def place(whole: Column) -> Column:
         measured = whole if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
@@ -49,7 +50,7 @@ def matches(text: Column, rank: int, kind: str, pattern: str, group: int, least:
             start = done["at"] + F.length(x["gap"])
             end = start + F.length(x["whole"])
             span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                            F.lit(kind).alias("kind"), x["whole"].alias("value"))
+                            F.lit(kind).alias("kind"), x["measured"].alias("value"))
             good = F.length(x["measured"]) >= least
             return F.struct(F.coalesce(end, start).alias("at"),
                             F.when(good, F.concat(done["spans"], F.array(span).cast(SPAN))).otherwise(done["spans"]).alias("spans"))
@@ -67,6 +68,11 @@ def listed(spans: Column) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def value_key(span: Column) -> Column:
+    """The same for a value in an assignment and on its own, where a sentence may end with it."""
+    return F.xxhash64(F.rtrim(span["value"], F.lit(".")))
+
+
 def row_key() -> Column:
     """Tells rows apart by id and text, so that one that repeats an id, or has none, keeps
     its own spans."""
@@ -107,12 +113,13 @@ def copied_values(uses: DataFrame, max_owners: int, max_repositories: int) -> Da
 def find_secrets(docs: DataFrame, owner_cols: tuple[str, ...] = ("source",),
                  repository_cols: tuple[str, ...] = ("source", "lang"), max_owners: int = 9,
                  max_repositories: int = 9) -> DataFrame:
-    """(doc_id, found, row_key) for every row of ``docs``: its secrets in order of place.
+    """(doc_id, found, row_key, copied) for every row of ``docs``: its secrets in order of place.
 
     ``found`` is an array of (start, rank, end, kind, value); rank orders kinds that
     start together.  Possible secrets are reported unless a certain secret covers them or
     more than ``max_owners`` owners and ``max_repositories`` repositories use their value
-    in texts of their own.  A null text counts as empty and a null owner as an owner of its own.
+    in texts of their own, be it in spans of other kinds or covered ones.  ``copied`` has the
+    ``value_key`` of each such value in the row.  A null text counts as empty and a null owner as an owner of its own.
     Repeated rows are reported alike; an empty table gives an empty result."""
     text = F.col("text")
     kinds = [(rank, *k) for rank, k in enumerate(CERTAIN + POSSIBLE)]
@@ -124,28 +131,32 @@ def find_secrets(docs: DataFrame, owner_cols: tuple[str, ...] = ("source",),
         "doc_id", "row_key", "owner", "repository", F.sort_array(search(kinds[:len(CERTAIN)])).alias("certain"),
         search(kinds[len(CERTAIN):]).alias("possible"), "text").select(
         "doc_id", "row_key", "owner", "repository", "certain", "possible",
-        F.when(F.size("possible") > 0, text_marks(text)).alias("marks")), "secret-candidates")
+        F.when(F.size("certain") + F.size("possible") > 0, text_marks(text)).alias("marks")), "secret-candidates")
+    uses = spans.where(F.col("marks").isNotNull()).select("row_key", "owner", "repository", "marks", F.explode(
+        F.array_distinct(F.transform(F.concat("certain", "possible"), value_key))).alias("value"))
+    examples = copied_values(uses.drop("row_key"), max_owners, max_repositories)
+    copied = uses.join(examples, "value", "left_semi").groupBy("row_key").agg(F.collect_set("value").alias("copied"))
     overlaps = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
-    open_spans = F.filter("possible", lambda p: ~F.exists("certain", lambda c: overlaps(p, c)))
-    candidates = spans.where(F.size("possible") > 0).select(
-        "row_key", "owner", "repository", "marks", F.explode(open_spans).alias("span")).withColumn("value", F.xxhash64("span.value"))
-    copied = copied_values(candidates.select("value", "owner", "repository", "marks"), max_owners, max_repositories)
-    live = candidates.join(copied, "value", "left_anti").groupBy("row_key").agg(F.collect_set("span").alias("live"))
-    return spans.join(live, "row_key", "left").select("doc_id", F.when(
-        F.col("live").isNull(), F.col("certain")).otherwise(
-        F.sort_array(F.concat("certain", "live"))).alias("found"), "row_key")
+    live = F.filter("possible", lambda p: ~F.exists("certain", lambda c: overlaps(p, c))
+                    & ~F.array_contains("copied", value_key(p)))
+    return spans.join(copied, "row_key", "left").withColumn(
+        "copied", F.coalesce("copied", F.array().cast("array<long>"))).select(
+        "doc_id", F.array_sort(F.array_distinct(F.concat("certain", live))).alias("found"), "row_key", "copied")
 
 
 def secret_report(docs: DataFrame, **settings) -> DataFrame:
-    """(doc_id, n_assign, n_access, n_hex, base_sha256, spans) for every row of ``docs``.
+    """(doc_id, n_assign, n_access, n_hex, base_sha256, spans, verdicts) for every row of ``docs``.
 
     ``spans`` lists all secrets as kind:start:end, ``base_sha256`` is the SHA-256 of
-    that list for the three kinds that are always reported."""
+    that list for the three kinds that are always reported.  ``verdicts`` tells of each
+    span in turn whether its value is ``live`` or ``copied``."""
     names = [k[0] for k in CERTAIN]
     certain = F.filter("found", lambda s: s["rank"] < len(names))
     count = lambda name: F.size(F.filter("found", lambda s: s["kind"] == name)).cast("long").alias(f"n_{name}")
     return find_secrets(docs, **settings).select(
-        "doc_id", *map(count, names), F.sha2(listed(certain).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+        "doc_id", *map(count, names), F.sha2(listed(certain).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
+        F.array_join(F.transform("found", lambda s: F.when(F.array_contains("copied", value_key(s)), "copied").otherwise("live")),
+                     ",").alias("verdicts"))
 
 
 def redact(docs: DataFrame, mask: str = "[SECRET]", **settings) -> DataFrame:
