@@ -8,7 +8,7 @@ optional, neighbours alike become a repeated group, differing texts a varying sl
 
 The finished wrapper tells which slots hold the article: those in the host's article
 element, or else all that are neither page furniture (menus, adverts, comments and the
-like) nor the same text on page after page.  Wrappers are inferred in every task from the
+like) nor the same text on every page.  Wrappers are inferred in every task from the
 pages it reads and merged host by host, so all pages count and no host is gathered.
 """
 
@@ -20,6 +20,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,11 +109,14 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
 
 
 # A node of a wrapper: [label, optional, repeated, pages, text, children].  A text slot has
-# the label #text; its text is what all pages have there, or null if it varies.
+# the label #text; its text is what all pages have there, or null if it varies.  ``pages``
+# are the least hashes of the different pages that have the node, MOST_PAGES at most.
+MOST_PAGES = 5
 
 
 def page_wrapper(found: list[tuple[tuple[str, ...], str]]) -> list:
     """The wrapper of a single page."""
+    pages = [xxhash.xxh64_intdigest(json.dumps(found))]
     root: list = []
     open_path: list[tuple[str, list]] = []
     for path, text in found:
@@ -123,10 +127,10 @@ def page_wrapper(found: list[tuple[tuple[str, ...], str]]) -> list:
             same -= 1  # two blocks in elements alike
         del open_path[same:]
         for label in path[same:]:
-            node = [label, False, False, 1, None, []]
+            node = [label, False, False, pages, None, []]
             (open_path[-1][1] if open_path else root).append(node)
             open_path.append((label, node[5]))
-        (open_path[-1][1] if open_path else root).append([TEXT, False, False, 1, text, []])
+        (open_path[-1][1] if open_path else root).append([TEXT, False, False, pages, text, []])
     return folded(root)
 
 
@@ -156,7 +160,8 @@ def folded(nodes: list) -> list:
 
 
 def merged(a: list, b: list, same_page: bool = False) -> list:
-    return [a[0], a[1] or b[1], a[2] or b[2], a[3] if same_page else a[3] + b[3], a[4] if a[4] == b[4] else None,
+    pages = a[3] if a[3] == b[3] else sorted({*a[3], *b[3]})[:MOST_PAGES]
+    return [a[0], a[1] or b[1], a[2] or b[2], pages, a[4] if a[4] == b[4] else None,
             aligned(a[5], b[5], same_page)]
 
 
@@ -191,43 +196,48 @@ def any_order(nodes: list, same_page: bool) -> list:
         for x in node[5] if node[0].startswith("(") else [node]:
             kinds[x[0]] = merged(kinds[x[0]], x, same_page) if x[0] in kinds else x
     group = [[k, True, *kinds[k][2:]] for k in sorted(kinds)]
-    return [[f"({' '.join(sorted(kinds))})", True, True, max(n[3] for n in nodes), None, group]]
+    return [[f"({' '.join(sorted(kinds))})", True, True, max((n[3] for n in nodes), key=len), None, group]]
 
 
-def slots(wrapper: list, min_pages: int) -> tuple[list[str], list[str]]:
+def slots(wrapper: list) -> tuple[list[str], list[str], list[str]]:
     """(paths of text slots in the article element, paths of the other slots that are not
-    furniture).  Outside the article, a text that ``min_pages`` pages or more share and
-    none lacks or varies is furniture too."""
-    article, other = set(), set()
-
-    def walk(nodes: list, path: tuple[str, ...], inside: bool) -> None:
-        for label, _, _, pages, text, children in nodes:
+    furniture, paths of slots that look like furniture only by their text).  The last are
+    those outside the article with a text that every page has, on MOST_PAGES different
+    pages or more."""
+    article, other, same = set(), set(), set()
+
+    def walk(nodes: list, path: tuple[str, ...], inside: bool, everywhere: bool) -> None:
+        for label, optional, _, pages, text, children in nodes:
+            always = everywhere and not optional
             if label == TEXT:
-                if inside:
-                    article.add("\n".join(path))
-                elif text is None or pages < min_pages:
-                    other.add("\n".join(path))
+                shared = always and text is not None and len(pages) >= MOST_PAGES
+                (article if inside else same if shared else other).add("\n".join(path))
             elif label.startswith("("):
-                walk(children, path, inside)
+                walk(children, path, inside, always)
             else:
                 tag, _, names = label.partition(" ")
                 if tag in FURNITURE_TAGS or (tag == "header" and not inside) or (
                         tag not in ("body", "html", "article", "main") and FURNITURE.search(names)):
                     continue
-                walk(children, (*path, label), inside or tag in ("article", "main") or bool(MAIN.search(names)))
+                walk(children, (*path, label), inside or tag in ("article", "main") or bool(MAIN.search(names)), always)
 
-    walk(wrapper, (), False)
-    return sorted(article), sorted(other)
+    walk(wrapper, (), False, True)
+    return sorted(article), sorted(other), sorted(same - other)
 
 
-def main_text(page: str, article: set[str], other: set[str]) -> str:
-    """The page's blocks in article slots, or in the other slots if it has no article."""
+def main_text(page: str, *choices: set[str]) -> str:
+    """The page's blocks in the slots of the first of ``choices`` of which it has any."""
     found = [("\n".join(p), t) for p, t in blocks(page)]
-    return "\n\n".join([t for p, t in found if p in article] or [t for p, t in found if p in other])
+    return "\n\n".join(next(filter(None, ([t for p, t in found if p in chosen] for chosen in choices)), []))
+
+
+def joined(a: list, b: list) -> list:
+    """The wrapper of the pages of both ``a`` and ``b``; pages without text have none."""
+    return aligned(a, b) if a and b else a or b
 
 
-def infer_wrappers(pages: DataFrame, min_pages: int = 5) -> DataFrame:
-    """(host, article, other): the text slots of each host's wrapper.  ``pages`` has
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """(host, article, other, same): the text slots of each host's wrapper.  ``pages`` has
     (host, html)."""
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,14 +245,14 @@ def infer_wrappers(pages: DataFrame, min_pages: int = 5) -> DataFrame:
         for batch in batches:
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
                 one = page_wrapper(blocks(page.as_py()))
-                wrappers[host] = aligned(wrappers[host], one) if host in wrappers else one
+                wrappers[host] = joined(wrappers.get(host, []), one)
         yield pa.RecordBatch.from_pydict({"host": pa.array(wrappers, pa.string()),
                                           "wrapper": pa.array(map(json.dumps, wrappers.values()), pa.string())})
 
     def merge(table: pa.Table) -> pa.Table:
         whole, *rest = map(json.loads, sorted(table["wrapper"].to_pylist()))
         for one in rest:
-            whole = aligned(whole, one)
+            whole = joined(whole, one)
         return pa.table({"host": table["host"][:1], "wrapper": pa.array([json.dumps(whole)])})
 
     schema = "host string, wrapper string"
@@ -253,12 +263,12 @@ def infer_wrappers(pages: DataFrame, min_pages: int = 5) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [slots(json.loads(w), min_pages) for w in batch.column(1).to_pylist()]
+            found = [slots(json.loads(w)) for w in batch.column(1).to_pylist()]
             lists = pa.list_(pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([f[k] for f in found], lists) for k in (0, 1))],
-                                             ["host", "article", "other"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([f[k] for f in found], lists) for k in range(3))],
+                                             ["host", "article", "other", "same"])
 
-    return whole.mapInArrow(choose, "host string, article array<string>, other array<string>")
+    return whole.mapInArrow(choose, "host string, article array<string>, other array<string>, same array<string>")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -274,10 +284,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h.as_py(), set(a.as_py()), set(o.as_py())) for h, a, o in zip(*batch.columns[2:])]
+            texts = [main_text(h.as_py(), *(set(c.as_py()) for c in chosen)) for h, *chosen in zip(*batch.columns[2:])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string()), pa.array(
                 map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     id_type = slim.schema["page_id"].dataType.simpleString()
-    return slim.join(wrappers, "host").select("page_id", "url", "html", "article", "other").mapInArrow(
+    return slim.join(wrappers, "host").select("page_id", "url", "html", "article", "other", "same").mapInArrow(
         run, f"page_id {id_type}, url string, text string, n_chars long")
