@@ -5,6 +5,9 @@ expression without unions: elements in order, some optional, some repeated, with
 for text.  It starts as one page; each further page is aligned with it, and where they
 differ the expression is made more general: an element that one side lacks becomes
 optional, neighbours alike become a repeated group, differing texts a varying slot.
+Elements are alike if they share their tag and those classes that are common on the host;
+ids and other classes may differ from page to page, so a wrapper grows with the template
+and not with the number of pages.
 
 The finished wrapper tells which slots hold the article: those in the host's article
 element, or else all that are neither page furniture (menus, adverts, comments and the
@@ -29,7 +32,9 @@ from newslens.session import stored
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<(?=[a-zA-Z/!])[^>]*\Z|([^<]+|<)", re.S)
-ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# The same for classes only, as Spark reads it.
+CLASSES = r"""(?i)(?<![\w-])class\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)"""
 # Elements whose content is not text of the page.
 HIDDEN = {"script", "style", "noscript", "template", "svg", "math", "head", "title", "textarea", "select", "iframe",
           "object", "canvas", "audio", "video"}
@@ -52,9 +57,19 @@ MAIN = re.compile(r"(?:^|[\s_-])(?:main|article|article-body|post-content|entry-
 TEXT, LONGEST = "#text", 40
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """(path, text) of each block of text in page order.  A path names the open elements
-    from the outermost, each as its tag with its class, id and role."""
+def element_label(tag: str, attributes: str, common: set[str]) -> str:
+    """The tag, then what its class, id and role say of it (f for page furniture, m for the
+    main text), then its classes that are in ``common``."""
+    found = [(name.lower(), a or b or c) for name, a, b, c in ATTRIBUTE.findall(attributes)] if attributes else []
+    names = " ".join(value for _, value in found)
+    says = "f" * bool(FURNITURE.search(names)) + "m" * bool(MAIN.search(names)) if names else ""
+    classes = {c for name, value in found if name == "class" for c in value.split()} & common
+    return " ".join([tag, says, *sorted(classes)])
+
+
+def blocks(page: str, common: set[str]) -> list[tuple[tuple[str, ...], str]]:
+    """(path, text) of each block of text in page order.  A path has the ``element_label``
+    of each open element from the outermost."""
     out: list[tuple[tuple[str, ...], str]] = []
     path: list[str] = []
     held: list[str] = []
@@ -102,8 +117,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         closes = CLOSES.get(tag, {"p"})
         while path and path[-1].partition(" ")[0] in closes:
             path.pop()
-        names = [a or b or c for _, a, b, c in ATTRIBUTE.findall(attributes)] if attributes else []
-        path.append(" ".join([tag, *names]))
+        path.append(element_label(tag, attributes, common))
     flush()
     return [(p, t) for p, t in out if not any(x.partition(" ")[0] in HIDDEN for x in p)]
 
@@ -215,19 +229,19 @@ def slots(wrapper: list) -> tuple[list[str], list[str], list[str]]:
             elif label.startswith("("):
                 walk(children, path, inside, always)
             else:
-                tag, _, names = label.partition(" ")
+                tag, says = label.split(" ")[:2]
                 if tag in FURNITURE_TAGS or (tag == "header" and not inside) or (
-                        tag not in ("body", "html", "article", "main") and FURNITURE.search(names)):
+                        tag not in ("body", "html", "article", "main") and "f" in says):
                     continue
-                walk(children, (*path, label), inside or tag in ("article", "main") or bool(MAIN.search(names)), always)
+                walk(children, (*path, label), inside or tag in ("article", "main") or "m" in says, always)
 
     walk(wrapper, (), False, True)
     return sorted(article), sorted(other), sorted(same - other)
 
 
-def main_text(page: str, *choices: set[str]) -> str:
+def main_text(page: str, common: set[str], *choices: set[str]) -> str:
     """The page's blocks in the slots of the first of ``choices`` of which it has any."""
-    found = [("\n".join(p), t) for p, t in blocks(page)]
+    found = [("\n".join(p), t) for p, t in blocks(page, common)]
     return "\n\n".join(next(filter(None, ([t for p, t in found if p in chosen] for chosen in choices)), []))
 
 
@@ -236,15 +250,30 @@ def joined(a: list, b: list) -> list:
     return aligned(a, b) if a and b else a or b
 
 
+def common_classes(pages: DataFrame, one_in: int = 10) -> DataFrame:
+    """(host, common) for every host: the classes on at least two of its pages and one page
+    ``one_in``."""
+    found = F.translate(F.array_join(F.regexp_extract_all("html", F.lit(CLASSES), F.lit(1)), " "), "\"'", "")
+    # The empty name counts the pages.
+    names = F.array_union(F.array(F.lit("")), F.split(found, r"\s+"))
+    counts = stored(pages.select("host", F.explode(names).alias("name")).groupBy("host", "name").agg(
+        F.count(F.lit(1)).alias("n")), "page-classes")
+    hosts = counts.where("name = ''").select("host", F.col("n").alias("pages"))
+    common = counts.where("name != '' and n > 1").join(hosts, "host").where(F.col("n") * one_in >= F.col("pages")).groupBy(
+        "host").agg(F.collect_list("name").alias("common"))
+    return hosts.join(common, "host", "left").select("host", F.coalesce("common", F.array().cast("array<string>")).alias("common"))
+
+
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, article, other, same): the text slots of each host's wrapper.  ``pages`` has
-    (host, html)."""
+    """(host, article, other, same, common): the text slots of each host's wrapper, and the
+    classes that its labels have.  ``pages`` has (host, html)."""
+    common = stored(common_classes(pages), "common-classes")
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers: dict[str, list] = {}
         for batch in batches:
-            for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-                one = page_wrapper(blocks(page.as_py()))
+            for host, page, classes in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
+                one = page_wrapper(blocks(page.as_py(), set(classes.as_py())))
                 wrappers[host] = joined(wrappers.get(host, []), one)
         yield pa.RecordBatch.from_pydict({"host": pa.array(wrappers, pa.string()),
                                           "wrapper": pa.array(map(json.dumps, wrappers.values()), pa.string())})
@@ -256,7 +285,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         return pa.table({"host": table["host"][:1], "wrapper": pa.array([json.dumps(whole)])})
 
     schema = "host string, wrapper string"
-    parts = pages.select("host", "html").mapInArrow(local, schema).withColumn("part", F.spark_partition_id() % 64)
+    parts = pages.join(common, "host").select("host", "html", "common").mapInArrow(local, schema).withColumn("part", F.spark_partition_id() % 64)
     # Two steps, so that no task merges the wrappers of all partitions at once.
     whole = parts.groupBy("host", "part").applyInArrow(lambda t: merge(t), schema).groupBy("host").applyInArrow(
         lambda t: merge(t), schema)
@@ -268,7 +297,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([f[k] for f in found], lists) for k in range(3))],
                                              ["host", "article", "other", "same"])
 
-    return whole.mapInArrow(choose, "host string, article array<string>, other array<string>, same array<string>")
+    return whole.mapInArrow(choose, "host string, article array<string>, other array<string>, same array<string>").join(
+        common, "host")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -289,5 +319,5 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     id_type = slim.schema["page_id"].dataType.simpleString()
-    return slim.join(wrappers, "host").select("page_id", "url", "html", "article", "other", "same").mapInArrow(
+    return slim.join(wrappers, "host").select("page_id", "url", "html", "common", "article", "other", "same").mapInArrow(
         run, f"page_id {id_type}, url string, text string, n_chars long")
