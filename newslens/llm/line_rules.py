@@ -80,6 +80,13 @@ def repeated_words(hashes: Column, window: int) -> Column:
         bound(bound(by_value, positions), union_length))
 
 
+def without_repeats(lines: Column) -> Column:
+    """``lines`` without those that repeat an earlier one.  Lines without a word set paragraphs
+    apart and all stay: each is told from the others by its number, behind a line break."""
+    told = F.transform(lines, lambda x, i: F.when(x.rlike(WORD), x).otherwise(F.concat(x, F.lit("\n"), i.cast("string"))))
+    return F.transform(F.array_distinct(told), lambda x: F.substring_index(x, "\n", 1))
+
+
 def clean_documents(docs: DataFrame, min_words: int = 50, max_repeated: int = 50,
                     max_lost: int = 50, window: int = 3, with_row: bool = False) -> DataFrame:
     """Judge and clean every row of ``docs``.
@@ -113,7 +120,7 @@ def clean_documents(docs: DataFrame, min_words: int = 50, max_repeated: int = 50
         F.filter("lines", lambda x: line_passes(x, F.col("furniture"), F.col("symbols"))).alias("passing"))
     unchanged = (F.size("passing") == F.size("lines")) & (F.col("n_dup_lines") == 0)
     judged = measured.withColumn("clean_text", F.when(unchanged, F.col("text")).otherwise(
-        F.array_join(F.array_distinct("passing"), "\n")))
+        F.array_join(without_repeats(F.col("passing")), "\n")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     lost = 100 * (F.length("text") - F.length("clean_text")) > max_lost * F.length("text")
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
