@@ -13,6 +13,12 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def row_key() -> Column:
+    """Tells rows apart by id and text, so that one that repeats an id, or has none, keeps
+    its own results."""
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("row_key")
+
+
 def with_text(changed: DataFrame, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with new texts.  ``changed`` has each as the struct ``row``,
     with its ``new_text``.  ``n_chars``, where there is one, follows a changed text."""

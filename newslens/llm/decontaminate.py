@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslens.llm.common import id_and_text
+from newslens.llm.common import id_and_text, row_key
 from newslens.session import stored
 
 EDGES = re.compile(r"^\W+|\W+$")
@@ -168,5 +168,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    leaks = contaminated(docs, benchmark, **settings).select("doc_id").distinct()
-    return docs.join(stored(leaks, "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    leaks = contaminated(keyed, benchmark, **settings).select(F.col("doc_id").alias("row_key")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), row_key())
+    return rows.join(stored(leaks, "contaminated"), "row_key", "left_anti").select("row.*")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newslens.llm.common import with_text
+from newslens.llm.common import row_key, with_text
 from newslens.llm.line_rules import SPACE, bound, window_hashes
 from newslens.session import stored
 
@@ -73,12 +73,6 @@ def value_key(span: Column) -> Column:
     return F.xxhash64(F.rtrim(span["value"], F.lit(".")))
 
 
-def row_key() -> Column:
-    """Tells rows apart by id and text, so that one that repeats an id, or has none, keeps
-    its own spans."""
-    return F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("row_key")
-
-
 def text_marks(text: Column, marks: int = 4, hashes: int = 2, shingle_words: int = 3) -> Column:
     """``marks`` numbers, each made of ``hashes`` min-hashes of the text's word shingles.
     Equal texts have all of them in common, near copies most likely one or more, and texts
