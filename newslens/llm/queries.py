@@ -10,11 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.llm.collocations import collocations
 from newslens.llm.common import id_remainder
 from newslens.llm.decontaminate import contaminated
+from newslens.llm.divergence import source_divergence
 from newslens.llm.line_rules import clean_documents
 from newslens.llm.packing import pack
 from newslens.llm.page_text import extract_text
+from newslens.llm.pieces import decode_pieces, encode_pieces
 from newslens.llm.quality_score import quality_scores
 from newslens.llm.secret_scan import secret_report
 from newslens.llm.sharding import balanced_shards
@@ -95,3 +98,24 @@ def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a benchmark item, and which: (doc_id, item_id, coverage, n_tiles)."""
     return contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from those of every other, and the terms it overuses:
+    (lang, source, part, item, value, rank)."""
+    return source_divergence(table(spark, data_dir, "documents"), min_docs=30, prior=5, top_terms=50)
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases that occur most above chance: (lang, rank, phrase, a, l, r, n, score)."""
+    return collocations(table(spark, data_dir, "documents"), least=100, longest=5, top=2000)
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and the text they decode to, as digests:
+    (doc_id, n_tokens, ids_sha256, decoded_sha256)."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = decode_pieces(encode_pieces(table(spark, data_dir, "documents"), model), model)
+    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                       F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
