@@ -42,6 +42,11 @@ def attention_half_life(feedback: DataFrame, n_slices: int = SLICES) -> DataFram
         *[quartile(k).cast("int").alias(f"p{25 * k}") for k in (1, 2, 3)])
 
 
+def utc_day(time: str) -> F.Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def popularity_by_publish_hour(feedback: DataFrame, news: DataFrame) -> DataFrame:
     """Mean and median daily popularity by weekday (1 = Monday) and hour of publication:
     (platform, weekday, hour, n_articles, mean_popularity, median_popularity).
@@ -50,8 +55,9 @@ def popularity_by_publish_hour(feedback: DataFrame, news: DataFrame) -> DataFram
     out.  The median is picked by position in a distributed sort."""
     daily = popularity_daily(feedback).where(F.col("avg_popularity").isNotNull())
     by = ["platform", "weekday", "hour"]
+    hour = F.pmod(F.floor(F.unix_seconds("start") / 3600), F.lit(24)).cast("int")
     rows = daily.join(article_starts(news), "IDLink").select(
-        "platform", (F.weekday("start") + 1).alias("weekday"), F.hour("start").alias("hour"), "avg_popularity")
+        "platform", (F.weekday(utc_day("start")) + 1).alias("weekday"), hour.alias("hour"), "avg_popularity")
     ranked = global_positions(rows, by, ["avg_popularity"])
     middle = F.abs(2 * F.col("position") - F.col("group_size") - 1) <= 1
     return ranked.groupBy(*by).agg(
@@ -77,7 +83,7 @@ def poll_log_quality(polls: DataFrame, news: DataFrame, late_seconds: int = 6 *
     polled article is one row a day in that join."""
     delay = F.unix_micros("received_at") - F.unix_micros("polled_at")
     by = ["day", "platform"]
-    rows = polls.withColumn("day", F.to_date("polled_at"))
+    rows = polls.withColumn("day", utc_day("polled_at"))
     per_article = rows.groupBy(*by, "IDLink").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("popularity").isNull()).alias("n_failed"),
         F.count_if(F.col("popularity") == -1).alias("n_unobserved"),

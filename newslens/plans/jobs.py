@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from newslens.operators import popularity as pop
 from newslens.operators import sentiment as sen
 from newslens.operators import series, words
-from newslens.plans import reports
+from newslens.operators.profiles import article_profiles as profiles
+from newslens.plans import history, reports
 from newslens.plans.ingest import split_news
-from newslens.plans.upsert import merge_articles, merge_popularity
+from newslens.plans.upsert import merge_articles, merge_poll_ids, merge_popularity
 from newslens.session import stored, work_dir
 from newslens.sources.tables import feedback_table, news_table, polls_table
 
@@ -95,12 +96,50 @@ def feedback_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the article rows into a new current-article table: each IDLink's last row in
-    file order and its number of rows."""
-    merged = merge_articles(None, news_table(spark, data_dir, with_position=True))
-    return stored(merged, "current-articles").drop("_file", "_pos")
+    """Keep a current-article table: write the first article rows, then merge the others into
+    it.  Returns each IDLink's last row in file order and its number of rows."""
+    current = None
+    for batch in history.in_batches(news_table(spark, data_dir, with_position=True)):
+        current = stored(merge_articles(current, batch), "current-articles")
+    return current.drop("_file", "_pos")
 
 
 def feedback_series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the poll log into a new table of current popularity per article and platform."""
-    return stored(merge_popularity(None, None, polls_table(spark, data_dir)), "current-popularity")
+    """Keep a table of current popularity per article and platform: write the polls received
+    in the first half of the log's time, then merge the others into it."""
+    polls = polls_table(spark, data_dir)
+    first, last = polls.agg(F.min("received_at").cast("double"), F.max("received_at").cast("double")).first()
+    early = F.coalesce(F.col("received_at").cast("double") <= F.lit((first or 0) / 2 + (last or 0) / 2), F.lit(False))
+    current = stored(merge_popularity(None, None, polls.where(early)), "current-popularity")
+    seen = stored(merge_poll_ids(None, polls.where(early)), "merged-polls")
+    return stored(merge_popularity(current, seen, polls.where(~early)), "current-popularity")
+
+
+def article_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a table of every version of each article, with what each revision changed: write
+    the versions of the first article rows, then merge the others, which closes versions that
+    have a successor."""
+    versions = None
+    for batch in history.in_batches(news_table(spark, data_dir, with_position=True)):
+        versions = stored(history.merge_versions(versions, batch), "article-versions")
+    return versions.select(*history.VERSION_COLUMNS)
+
+
+def daily_topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a daily table of coverage, tone and popularity per tracked topic: write the summary
+    of the first article rows, then merge the others, which corrects the days they touch."""
+    first, *others = history.in_batches(news_table(spark, data_dir, with_position=True))
+    current = stored(history.merge_current(None, first), "summarised-articles")
+    summary = stored(history.summarise(current), "topic-summary")
+    for batch in others:
+        after = stored(history.merge_current(current, batch), "summarised-articles")
+        summary = stored(history.merge_summary(summary, current, after, batch), "topic-summary")
+        current = after
+    return summary
+
+
+def article_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one row per current article with its typed fields, its average popularity per
+    feedback file and its latest polled popularity per platform."""
+    return stored(profiles(news_table(spark, data_dir, with_position=True), feedback_table(spark, data_dir),
+                           polls_table(spark, data_dir)), "article-profiles")

@@ -15,7 +15,7 @@ from newslens.operators import approx, articles, engagement, insights, keywords,
 from newslens.operators import cooccurrence as co
 from newslens.operators import popularity as pop
 from newslens.operators import sentiment as sen
-from newslens.operators import series
+from newslens.operators import series, timelines
 from newslens.operators import words
 from newslens.operators.vocabulary import top_words
 from newslens.plans import ingest
@@ -496,3 +496,13 @@ def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from newslens.operators import models
 
     return models.headline_topic_model(news_table(spark, data_dir))
+
+
+def title_word_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a word is in unusually many titles of a tracked topic."""
+    return timelines.title_word_bursts(news_table(spark, data_dir))
+
+
+def sentiment_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tracked topic's time line in periods of steady title sentiment."""
+    return timelines.sentiment_change_points(news_table(spark, data_dir))

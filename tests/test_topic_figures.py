@@ -2,9 +2,11 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from newslens.plans import queries as q
+from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
 
 
@@ -37,3 +39,14 @@ def test_approximate_quantiles_have_nearly_exact_ranks(spark):
             below, upto = sum(v < value for v in group), sum(v <= value for v in group)
             slack = 1 + 0.001 * len(group)
             assert below - slack <= math.ceil(share * len(group)) <= upto + slack
+
+
+@pytest.mark.parametrize("name", ["poll_log_quality", "popularity_by_publish_hour"])
+def test_days_and_hours_do_not_depend_on_the_sessions_time_zone(spark, name):
+    want = spark_rows(getattr(q, name)(spark, data_dir("sf0.001")))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = spark_rows(getattr(q, name)(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(got, want)
