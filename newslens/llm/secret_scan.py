@@ -104,6 +104,41 @@ def copied_values(uses: DataFrame, max_owners: int, max_repositories: int) -> Da
         (F.col("owners") > max_owners) & (F.col("repositories") > max_repositories)).select("value")
 
 
+def candidates(docs: DataFrame, owner_cols: tuple[str, ...], repository_cols: tuple[str, ...], *extra: Column) -> DataFrame:
+    """Every row's spans, without a verdict: (doc_id, row_key, owner, repository, certain,
+    possible, marks) and the ``extra`` columns.  Possible secrets under a certain one stay
+    in ``covered``, as their values still count for their owner."""
+    text = F.col("text")
+    kinds = [(rank, *k) for rank, k in enumerate(CERTAIN + POSSIBLE)]
+    search = lambda some: F.flatten(F.array(*[matches(text, *k) for k in some]))
+    key = lambda cols: F.xxhash64(*[F.col(c) for c in cols])
+    names = [f"extra{n}" for n in range(len(extra))]
+    overlaps = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    covered = lambda p: F.exists("certain", lambda c: overlaps(p, c))
+    return docs.select(
+        F.col("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"), key(owner_cols).alias("owner"),
+        key(repository_cols).alias("repository"), row_key(), *[e.alias(n) for e, n in zip(extra, names)]).select(
+        "doc_id", "row_key", "owner", "repository", F.sort_array(search(kinds[:len(CERTAIN)])).alias("certain"),
+        search(kinds[len(CERTAIN):]).alias("found"), "text", *names).select(
+        "doc_id", "row_key", "owner", "repository", "certain", F.filter("found", lambda p: ~covered(p)).alias("possible"),
+        F.filter("found", covered).alias("covered"),
+        F.when(F.size("certain") + F.size("found") > 0, text_marks(text)).alias("marks"), *names)
+
+
+def copied_by_row(spans: DataFrame, max_owners: int, max_repositories: int) -> DataFrame:
+    """(row_key, copied): the widely copied values that a row of ``candidates`` has."""
+    uses = spans.where(F.col("marks").isNotNull()).select("row_key", "owner", "repository", "marks", F.explode(
+        F.array_distinct(F.transform(F.concat("certain", "possible", "covered"), value_key))).alias("value"))
+    examples = copied_values(uses.drop("row_key"), max_owners, max_repositories)
+    return uses.join(examples, "value", "left_semi").groupBy("row_key").agg(F.collect_set("value").alias("copied"))
+
+
+def reported(copied: Column | None = None) -> Column:
+    """A row's secrets in order of place: all certain ones, and the possible ones that are not ``copied``."""
+    live = F.array().cast(SPAN) if copied is None else F.filter("possible", lambda p: ~F.array_contains(copied, value_key(p)))
+    return F.array_sort(F.array_distinct(F.concat("certain", live)))
+
+
 def find_secrets(docs: DataFrame, owner_cols: tuple[str, ...] = ("source",),
                  repository_cols: tuple[str, ...] = ("source", "lang"), max_owners: int = 9,
                  max_repositories: int = 9) -> DataFrame:
@@ -115,27 +150,10 @@ def find_secrets(docs: DataFrame, owner_cols: tuple[str, ...] = ("source",),
     in texts of their own, be it in spans of other kinds or covered ones.  ``copied`` has the
     ``value_key`` of each such value in the row.  A null text counts as empty and a null owner as an owner of its own.
     Repeated rows are reported alike; an empty table gives an empty result."""
-    text = F.col("text")
-    kinds = [(rank, *k) for rank, k in enumerate(CERTAIN + POSSIBLE)]
-    search = lambda some: F.flatten(F.array(*[matches(text, *k) for k in some]))
-    key = lambda cols: F.xxhash64(*[F.col(c) for c in cols])
-    spans = stored(docs.select(
-        F.col("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"), key(owner_cols).alias("owner"),
-        key(repository_cols).alias("repository"), row_key()).select(
-        "doc_id", "row_key", "owner", "repository", F.sort_array(search(kinds[:len(CERTAIN)])).alias("certain"),
-        search(kinds[len(CERTAIN):]).alias("possible"), "text").select(
-        "doc_id", "row_key", "owner", "repository", "certain", "possible",
-        F.when(F.size("certain") + F.size("possible") > 0, text_marks(text)).alias("marks")), "secret-candidates")
-    uses = spans.where(F.col("marks").isNotNull()).select("row_key", "owner", "repository", "marks", F.explode(
-        F.array_distinct(F.transform(F.concat("certain", "possible"), value_key))).alias("value"))
-    examples = copied_values(uses.drop("row_key"), max_owners, max_repositories)
-    copied = uses.join(examples, "value", "left_semi").groupBy("row_key").agg(F.collect_set("value").alias("copied"))
-    overlaps = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
-    live = F.filter("possible", lambda p: ~F.exists("certain", lambda c: overlaps(p, c))
-                    & ~F.array_contains("copied", value_key(p)))
-    return spans.join(copied, "row_key", "left").withColumn(
+    spans = stored(candidates(docs, owner_cols, repository_cols), "secret-candidates")
+    return spans.join(copied_by_row(spans, max_owners, max_repositories), "row_key", "left").withColumn(
         "copied", F.coalesce("copied", F.array().cast("array<long>"))).select(
-        "doc_id", F.array_sort(F.array_distinct(F.concat("certain", live))).alias("found"), "row_key", "copied")
+        "doc_id", reported(F.col("copied")).alias("found"), "row_key", "copied")
 
 
 def secret_report(docs: DataFrame, **settings) -> DataFrame:
@@ -153,21 +171,30 @@ def secret_report(docs: DataFrame, **settings) -> DataFrame:
                      ",").alias("verdicts"))
 
 
-def redact(docs: DataFrame, mask: str = "[SECRET]", **settings) -> DataFrame:
-    """``docs`` with every secret in its text replaced by ``mask``; rows without one are
-    unchanged."""
-    secrets = stored(find_secrets(docs, **settings).where(F.size("found") > 0).dropDuplicates(["row_key"]).select(
-        "row_key", "found"), "secrets")
-
-    def cut(row_text: Column, found: Column) -> Column:
-        done = F.aggregate(found, F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts")),
-                           lambda d, s: F.when(s["end"] <= d["at"], d).otherwise(F.struct(
-                               s["end"].alias("at"), F.concat(d["parts"], F.array(
-                                   F.substring(row_text, (d["at"] + 1).cast("int"), F.greatest(s["start"] - d["at"], F.lit(0)).cast("int")),
-                                   F.when(s["start"] >= d["at"], F.lit(mask)).otherwise(F.lit("")))).alias("parts"))))
-        return bound(done, lambda d: F.concat(F.array_join(d["parts"], ""), F.substring(
-            row_text, (d["at"] + 1).cast("int"), F.length(row_text))))
-
-    joined = docs.select(F.struct(*docs.columns).alias("row"), row_key()).join(secrets, "row_key", "left")
-    text = F.when(F.col("found").isNull(), F.col("row.text")).otherwise(cut(F.col("row.text"), F.col("found")))
-    return with_text(joined.select("row", text.alias("new_text")), docs)
+def masked(text: Column, found: Column, mask: str) -> Column:
+    """``text`` with each span of ``found`` replaced by ``mask``; overlapping spans get one."""
+    done = F.aggregate(found, F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts")),
+                       lambda d, s: F.when(s["end"] <= d["at"], d).otherwise(F.struct(
+                           s["end"].alias("at"), F.concat(d["parts"], F.array(
+                               F.substring(text, (d["at"] + 1).cast("int"), F.greatest(s["start"] - d["at"], F.lit(0)).cast("int")),
+                               F.when(s["start"] >= d["at"], F.lit(mask)).otherwise(F.lit("")))).alias("parts"))))
+    return bound(done, lambda d: F.concat(F.array_join(d["parts"], ""), F.substring(
+        text, (d["at"] + 1).cast("int"), F.length(text))))
+
+
+def redact(docs: DataFrame, mask: str = "[SECRET]", owner_cols: tuple[str, ...] = ("source",),
+           repository_cols: tuple[str, ...] = ("source", "lang"), max_owners: int = 9, max_repositories: int = 9) -> DataFrame:
+    """``docs`` with every secret in its text replaced by ``mask``; rows without one are unchanged.
+
+    Only rows with a possible secret wait for the count of its owners over the corpus, and
+    only they are joined with it.  The others, nearly all, are masked where they are read.
+    Null texts stay null and repeated rows are masked alike; an empty table stays empty."""
+    rows = stored(candidates(docs, owner_cols, repository_cols, F.struct(*docs.columns)).withColumnRenamed("extra0", "row"),
+                  "secret-candidates")
+    copied = stored(copied_by_row(rows, max_owners, max_repositories), "copied-secrets")
+    in_doubt = F.size("possible") > 0
+    doubtful = rows.where(in_doubt).join(copied, "row_key", "left").select("row", reported(
+        F.coalesce("copied", F.array().cast("array<long>"))).alias("found"))
+    both = rows.where(~in_doubt).select("row", reported().alias("found")).union(doubtful)
+    text = F.when(F.size("found") == 0, F.col("row.text")).otherwise(masked(F.col("row.text"), F.col("found"), mask))
+    return with_text(both.select("row", text.alias("new_text")), docs)
