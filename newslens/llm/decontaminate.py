@@ -18,11 +18,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslens.llm.common import id_and_text, row_key
-from newslens.session import stored
+from newslens.llm.common import id_and_text
 
 EDGES = re.compile(r"^\W+|\W+$")
 BASE = np.uint64(0x100000001B3)
@@ -130,6 +130,15 @@ class Items:
                 yield k, covered / len(self.words[k]), tiles
 
 
+def benchmark_blocks(benchmark: DataFrame, block_chars: int) -> list[Broadcast]:
+    """The items in blocks of about ``block_chars`` characters, each sent to the tasks as
+    rows of (item_id, text)."""
+    items = id_and_text(benchmark, "item_id").withColumnRenamed("doc_id", "item_id")
+    blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return [benchmark.sparkSession.sparkContext.broadcast(items.where(block == b).collect()) for b in range(blocks)]
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.8, seed_words: int = 5,
                  block_chars: int = 20_000_000) -> DataFrame:
     """(doc_id, item_id, coverage, n_tiles): the documents that hold a benchmark item.
@@ -140,35 +149,42 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.
     than a seed, match nothing.  Repeated rows each appear; an empty table on either
     side gives an empty result."""
     slim = id_and_text(docs)
-    items = id_and_text(benchmark, "item_id").withColumnRenamed("doc_id", "item_id")
-    blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
-    id_type, item_type = (t.schema[0].dataType.simpleString() for t in (slim, items))
+    id_type, item_type = slim.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, item_id {item_type}, coverage double, n_tiles int"
 
-    def search(block: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(rows)
-
+    def search(block: Broadcast) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = Items([r["text"] for r in shared.value], seed_words)
+            known = Items([r["text"] for r in block.value], seed_words)
             for batch in batches:
                 hits = [(n, k, c, t) for n, text in enumerate(batch.column(1)) for k, c, t in known.find(text.as_py())
                         if c >= min_coverage]
                 if hits:
                     rows, found, coverage, tiles = zip(*hits)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(rows)), pa.array([shared.value[k]["item_id"] for k in found]),
+                        [batch.column(0).take(pa.array(rows)), pa.array([block.value[k]["item_id"] for k in found]),
                          pa.array(coverage, pa.float64()), pa.array(tiles, pa.int32())],
                         ["doc_id", "item_id", "coverage", "n_tiles"])
 
         return slim.mapInArrow(run, schema)
 
-    return reduce(DataFrame.union, [search(b) for b in range(blocks)])
+    return reduce(DataFrame.union, map(search, benchmark_blocks(benchmark, block_chars)))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.8, seed_words: int = 5,
+                      block_chars: int = 20_000_000) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item.
+
+    A row is dropped in the pass that finds its passage, so no text is shuffled.  Rows with
+    null or empty texts stay, repeated rows share their fate, and an empty table on either
+    side drops nothing."""
+
+    def without(rows: DataFrame, block: Broadcast) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = Items([r["text"] for r in block.value], seed_words)
+            clean = lambda text: all(coverage < min_coverage for _, coverage, _ in known.find(text or ""))
+            for batch in batches:
+                yield batch.filter(pa.array([clean(t.as_py()) for t in batch.column("text")], pa.bool_()))
 
+        return rows.mapInArrow(run, docs.schema)
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    keyed = docs.select(row_key().alias("doc_id"), "text")
-    leaks = contaminated(keyed, benchmark, **settings).select(F.col("doc_id").alias("row_key")).distinct()
-    rows = docs.select(F.struct(*docs.columns).alias("row"), row_key())
-    return rows.join(stored(leaks, "contaminated"), "row_key", "left_anti").select("row.*")
+    return reduce(without, benchmark_blocks(benchmark, block_chars), docs)
