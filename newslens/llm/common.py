@@ -29,6 +29,23 @@ def with_text(changed: DataFrame, docs: DataFrame) -> DataFrame:
     return changed.select(*[v.alias(c) for c, v in columns.items()])
 
 
+def without_listed(rows: DataFrame, listed: DataFrame, key: str, filter_bits: int = 1 << 24) -> DataFrame:
+    """``rows`` whose ``key`` is not in ``listed``, mostly without a shuffle.
+
+    Every listed key sets one of ``filter_bits`` bits, kept as at most ``filter_bits`` / 64
+    numbers, so they can be broadcast however long the list is.  Rows whose bit is not set
+    stay where they are; only the others are compared with the list.  Null keys stay."""
+    place = F.pmod(F.xxhash64(key), F.lit(filter_bits))
+    word, bit = F.shiftright(place, 6).alias("word"), (place % 64).cast("int")
+    marks = listed.select(word, F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit")).groupBy("word").agg(
+        F.bit_or("bit").alias("bits"))
+    tried = rows.select(F.struct(*rows.columns).alias("row"), F.col(key).alias("key"), word, bit.alias("at")).join(
+        F.broadcast(marks), "word", "left")
+    possible = F.coalesce(F.getbit("bits", F.col("at")) == 1, F.lit(False))
+    left = tried.where(possible).join(listed.select(F.col(key).alias("key")), "key", "left_anti")
+    return tried.where(~possible).select("row.*").union(left.select("row.*"))
+
+
 def id_remainder(id_col: str, divisor: int) -> Column:
     """crc32 of the id written as text, modulo ``divisor``: a split into folds
     that stays the same when rows are added."""

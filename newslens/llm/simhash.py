@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslens.llm.common import id_and_text
+from newslens.llm.common import id_and_text, without_listed
 from newslens.operators.similarity import connected_components
 from newslens.session import stored
 
@@ -172,6 +172,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with only the smallest doc_id of each component.  Rows without an id stay,
-    and so do all rows that share the smallest id."""
+    and so do all rows that share the smallest id.  Null and empty texts are copies of each
+    other; an empty table stays empty."""
     extra = near_duplicates(docs, shingle_words, max_bits).where("doc_id != component_id")
-    return docs.join(stored(extra.select("doc_id"), "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    return without_listed(docs, stored(extra.select("doc_id"), "near-duplicates"), "doc_id")
