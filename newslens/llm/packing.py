@@ -48,18 +48,26 @@ def token_bytes(path: str, keep_units: int = 300_000):
     rare character pass through all its steps."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    # Special tokens are found first, wherever they stand in a text.
+    special = {t.content: array("I", [i]).tobytes() for i, t in tokenizer.get_added_tokens_decoder().items()}
+    cut = re.compile("(" + "|".join(map(re.escape, special)) + ")")
     merges = Tokenizer(tokenizer.model)
     merges.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
     vocabulary = tokenizer.get_vocab()
     last = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that end a unit
     last[[i for token, i in vocabulary.items() if token.endswith(tokenizer.model.end_of_word_suffix)]] = True
-    known: dict[str, bytes] = {}
+    known: dict[str, bytes] = dict(special)
+
+    def units_of(text: str) -> list[str]:
+        if not any(map(text.__contains__, special)):
+            return UNIT.findall(text)
+        return [u for part in cut.split(text) for u in ([part] if part in special else UNIT.findall(part))]
 
     def encode(texts: list[str]) -> list[bytes]:
         if len(known) > keep_units:
             known.clear()
-        units = [UNIT.findall(t) for t in texts]
+            known.update(special)
+        units = list(map(units_of, texts))
         new = set().union(*units).difference(known)
         rare = list(filter(RARE.search, new))
         for start in range(0, len(rare), 1000):
