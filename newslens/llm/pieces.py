@@ -14,6 +14,7 @@ import codecs
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -157,6 +158,12 @@ class Pieces(dict):
         return joined[1:] if first is not None and self.pieces[first].startswith(SPACE) else joined
 
 
+@lru_cache(maxsize=1)
+def loaded(model: bytes) -> Pieces:
+    """The model's pieces, kept with the units seen so far for a worker's later tasks."""
+    return Pieces(model)
+
+
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, ids) for every row of ``docs``: the text's ids under the SentencePiece model
     of ``model_file``, without begin and end.
@@ -166,7 +173,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     slim, model = id_and_text(docs), docs.sparkSession.sparkContext.broadcast(open(model_file, "rb").read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model.value)
+        pieces = loaded(model.value)
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
@@ -184,7 +191,7 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     rows = encoded.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model.value)
+        pieces = loaded(model.value)
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
