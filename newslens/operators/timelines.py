@@ -73,7 +73,9 @@ def title_word_bursts(news: DataFrame, topics=TRACKED_TOPICS) -> DataFrame:
                 days, d = calendar[topic]
                 place, step = {day: k for k, day in enumerate(days)}, max(1, 2_000_000 // len(days))
                 for first in range(0, len(words), step):
-                    yield bursts(topic, words.iloc[first:first + step], days, d, place)
+                    found = bursts(topic, words.iloc[first:first + step], days, d, place)
+                    if len(found):
+                        yield found
 
     def bursts(topic: str, words: pd.DataFrame, days: list[str], d: np.ndarray, place: dict[str, int]) -> pd.DataFrame:
         r = np.zeros((len(words), len(days)))

@@ -128,7 +128,8 @@ def test_bursts_of_a_word(spark):
     weight = 3 * (8 * math.log(2) + 2 * math.log((1 - 2 * p) / (1 - p)))
     assert got.keys() == {"rates", "rise"} and got["rise"][:5] == ("economy", "rise", "2025-01-10", "2025-01-12", 24)
     assert got["rise"].weight == pytest.approx(weight)
-    assert timelines.title_word_bursts(news.limit(0)).count() == 0
+    for without in (news.limit(0), news.where("Title = 'b'")):  # no title, and no word with a burst
+        assert timelines.title_word_bursts(without).count() == 0
 
 
 def test_steady_periods_are_the_cheapest_division():
