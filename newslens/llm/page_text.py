@@ -1,25 +1,26 @@
 """Main text of web pages, by wrappers inferred from each host's own pages.
 
 Pages of one host come from few templates.  A template is inferred as a regular
-expression without unions: elements in order, some optional, some repeated, with slots
-for text.  It starts as one page; each further page is aligned with it, and where they
-differ the expression is made more general: an element that one side lacks becomes
-optional, neighbours alike become a repeated group, differing texts a varying slot.
-Elements are alike if they share their tag and those classes that are common on the host;
-ids and other classes may differ from page to page, so a wrapper grows with the template
-and not with the number of pages.
-
-The finished wrapper tells which slots hold the article: those in the host's article
-element, or else all that are neither page furniture (menus, adverts, comments and the
-like) nor the same text on every page.  Wrappers are inferred in every task from the
-pages it reads and merged host by host, so all pages count and no host is gathered.
+expression without unions: fixed blocks in order, and between them slots for text, which
+may be optional or repeated.  It starts as one page, all of it fixed.  Each further page is
+aligned with it, and wherever the two differ, what stood there becomes part of a slot.  A
+block is known by its text and its element path.  Elements are alike if they share their
+tag and those classes that are common on the host; ids and other classes may differ from
+page to page.  So a wrapper is never longer than the shortest page.
+
+The article is what a page has in its article element.  A page without one has its text in
+the slots: neither page furniture (menus, adverts, comments and the like) nor fixed blocks
+count.  Wrappers are inferred in every task from the pages it reads and merged host by host,
+so all pages count and no host is gathered.  Work grows with a page's length, not with its
+square, however deeply its elements are nested.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -54,32 +55,50 @@ FURNITURE = re.compile(
     r"recommended|newsletter|subscribe|signup|login|search|pagination|pager|toolbar|widget|masthead|site-header|page-header|"
     r"complementary|contentinfo)(?:$|[\s_-])", re.I)
 MAIN = re.compile(r"(?:^|[\s_-])(?:main|article|article-body|post-content|entry-content|article-content)(?:$|\s)", re.I)
-TEXT, LONGEST = "#text", 40
+# A block on every page is only taken for a part of the template if there are so many different pages.
+DIFFERENT_PAGES = 5
 
 
-def element_label(tag: str, attributes: str, common: set[str]) -> str:
-    """The tag, then what its class, id and role say of it (f for page furniture, m for the
-    main text), then its classes that are in ``common``."""
+def element_label(tag: str, attributes: str, common: set[str]) -> tuple[str, bool, bool]:
+    """(the tag with those classes that are in ``common``, whether class, id or role tell of
+    page furniture, whether they tell of the main text)."""
     found = [(name.lower(), a or b or c) for name, a, b, c in ATTRIBUTE.findall(attributes)] if attributes else []
+    if not found:
+        return tag, False, False
     names = " ".join(value for _, value in found)
-    says = "f" * bool(FURNITURE.search(names)) + "m" * bool(MAIN.search(names)) if names else ""
     classes = {c for name, value in found if name == "class" for c in value.split()} & common
-    return " ".join([tag, says, *sorted(classes)])
+    return " ".join([tag, *sorted(classes)]), bool(FURNITURE.search(names)), bool(MAIN.search(names))
 
 
-def blocks(page: str, common: set[str]) -> list[tuple[tuple[str, ...], str]]:
-    """(path, text) of each block of text in page order.  A path has the ``element_label``
-    of each open element from the outermost."""
-    out: list[tuple[tuple[str, ...], str]] = []
-    path: list[str] = []
+def digest(*parts: object) -> int:
+    return xxhash.xxh64_intdigest("\n".join(map(str, parts))) >> 1
+
+
+def blocks(page: str, common: set[str]) -> list[tuple[int, bool, str]]:
+    """(key, inside, text) of each block of text in page order, without page furniture.
+
+    ``key`` is a hash of the text, the path of ``element_label`` from the outermost element,
+    and how often both came before.  ``inside`` tells blocks of the article element."""
+    out: list[tuple[int, bool, str]] = []
+    # Tag, hash of the path, whether its text is left out, whether it belongs to the article.
+    path: list[tuple[str, int, bool, bool]] = []
+    opened: Counter[str] = Counter()
+    seen: Counter[int] = Counter()
     held: list[str] = []
 
     def flush() -> None:
-        text = " ".join("".join(held).split())
+        _, place, dropped, inside = path[-1] if path else ("", 0, False, False)
+        text = "" if dropped else " ".join("".join(held).split())
         if text:
-            out.append((tuple(path), text))
+            key = digest(place, text)
+            seen[key] += 1
+            out.append((key if seen[key] == 1 else digest(key, seen[key]), inside, text))
         held.clear()
 
+    def close(depth: int) -> None:
+        opened.subtract(x[0] for x in path[depth:])
+        del path[depth:]
+
     at, length = 0, len(page)
     while at < length:
         m = TOKEN.match(page, at)
@@ -100,154 +119,88 @@ def blocks(page: str, common: set[str]) -> list[tuple[tuple[str, ...], str]]:
             if tag == "hr":
                 flush()
             continue
+        flush()
         if end:
-            flush()
-            for k in range(len(path) - 1, -1, -1):
-                if path[k].partition(" ")[0] == tag:
-                    del path[k:]
-                    break
+            if opened[tag] > 0:
+                close(next(k for k in range(len(path) - 1, -1, -1) if path[k][0] == tag))
             continue
-        flush()
         if tag in RAW:
             stop = re.compile(f"</{re.escape(tag)}\\b[^>]*>", re.I).search(page, at)
             at = stop.end() if stop else length
             continue
         if tag == "body":
-            path.clear()
+            close(0)
         closes = CLOSES.get(tag, {"p"})
-        while path and path[-1].partition(" ")[0] in closes:
-            path.pop()
-        path.append(element_label(tag, attributes, common))
+        while path and path[-1][0] in closes:
+            close(len(path) - 1)
+        label, furniture, main = element_label(tag, attributes, common)
+        _, place, dropped, inside = path[-1] if path else ("", 0, False, False)
+        dropped = (dropped or tag in HIDDEN or tag in FURNITURE_TAGS or (tag == "header" and not inside)
+                   or (furniture and tag not in ("body", "html", "article", "main")))
+        path.append((tag, digest(place, label), dropped, inside or main or tag in ("article", "main")))
+        opened[tag] += 1
     flush()
-    return [(p, t) for p, t in out if not any(x.partition(" ")[0] in HIDDEN for x in p)]
-
-
-# A node of a wrapper: [label, optional, repeated, pages, text, children].  A text slot has
-# the label #text; its text is what all pages have there, or null if it varies.  ``pages``
-# are the least hashes of the different pages that have the node, MOST_PAGES at most.
-MOST_PAGES = 5
-
-
-def page_wrapper(found: list[tuple[tuple[str, ...], str]]) -> list:
-    """The wrapper of a single page."""
-    pages = [xxhash.xxh64_intdigest(json.dumps(found))]
-    root: list = []
-    open_path: list[tuple[str, list]] = []
-    for path, text in found:
-        same = 0
-        while same < min(len(path), len(open_path)) and path[same] == open_path[same][0]:
-            same += 1
-        if same == len(path) == len(open_path) and same:
-            same -= 1  # two blocks in elements alike
-        del open_path[same:]
-        for label in path[same:]:
-            node = [label, False, False, pages, None, []]
-            (open_path[-1][1] if open_path else root).append(node)
-            open_path.append((label, node[5]))
-        (open_path[-1][1] if open_path else root).append([TEXT, False, False, pages, text, []])
-    return folded(root)
-
-
-def folded(nodes: list) -> list:
-    """``nodes`` with neighbours alike turned into repeated elements or groups."""
-    nodes = [[*n[:5], folded(n[5])] if n[5] else n for n in nodes]
-    for period in (1, 2, 3):
-        out, i = [], 0
-        while i < len(nodes):
-            labels = [n[0] for n in nodes[i:i + period]]
-            j, group = i + period, nodes[i:i + period]
-            while len(labels) == period and [n[0] for n in nodes[j:j + period]] == labels:
-                group = [merged(a, b, same_page=True) for a, b in zip(group, nodes[j:j + period])]
-                j += period
-            if j == i + period:
-                out.append(nodes[i])
-                i += 1
-                continue
-            if period == 1:
-                group[0][2] = True
-                out += group
-            else:
-                out.append([f"({' '.join(labels)})", False, True, group[0][3], None, group])
-            i = j
-        nodes = out
-    return nodes
-
-
-def merged(a: list, b: list, same_page: bool = False) -> list:
-    pages = a[3] if a[3] == b[3] else sorted({*a[3], *b[3]})[:MOST_PAGES]
-    return [a[0], a[1] or b[1], a[2] or b[2], pages, a[4] if a[4] == b[4] else None,
-            aligned(a[5], b[5], same_page)]
-
-
-def aligned(a: list, b: list, same_page: bool = False) -> list:
-    """The most specific expression found for both ``a`` and ``b``."""
-    if [n[0] for n in a] == [n[0] for n in b]:
-        return [merged(x, y, same_page) for x, y in zip(a, b)]
-    n, m = len(a), len(b)
-    best = [[0] * (m + 1) for _ in range(n + 1)]
-    for i in range(n - 1, -1, -1):
-        for j in range(m - 1, -1, -1):
-            best[i][j] = best[i + 1][j + 1] + 1 if a[i][0] == b[j][0] else max(best[i + 1][j], best[i][j + 1])
-    out, i, j = [], 0, 0
-    while i < n or j < m:
-        if i < n and j < m and a[i][0] == b[j][0]:
-            out.append(merged(a[i], b[j], same_page))
-            i, j = i + 1, j + 1
-        elif j == m or i < n and best[i + 1][j] >= best[i][j + 1]:
-            out.append([a[i][0], True, *a[i][2:]])
-            i += 1
-        else:
-            out.append([b[j][0], True, *b[j][2:]])
-            j += 1
-    return out if len(out) <= LONGEST else any_order(out, same_page)
-
-
-def any_order(nodes: list, same_page: bool) -> list:
-    """One repeated group in which every kind of element is optional: the general form of
-    a sequence with no order of its own."""
-    kinds: dict[str, list] = {}
-    for node in nodes:
-        for x in node[5] if node[0].startswith("(") else [node]:
-            kinds[x[0]] = merged(kinds[x[0]], x, same_page) if x[0] in kinds else x
-    group = [[k, True, *kinds[k][2:]] for k in sorted(kinds)]
-    return [[f"({' '.join(sorted(kinds))})", True, True, max((n[3] for n in nodes), key=len), None, group]]
-
-
-def slots(wrapper: list) -> tuple[list[str], list[str], list[str]]:
-    """(paths of text slots in the article element, paths of the other slots that are not
-    furniture, paths of slots that look like furniture only by their text).  The last are
-    those outside the article with a text that every page has, on MOST_PAGES different
-    pages or more."""
-    article, other, same = set(), set(), set()
-
-    def walk(nodes: list, path: tuple[str, ...], inside: bool, everywhere: bool) -> None:
-        for label, optional, _, pages, text, children in nodes:
-            always = everywhere and not optional
-            if label == TEXT:
-                shared = always and text is not None and len(pages) >= MOST_PAGES
-                (article if inside else same if shared else other).add("\n".join(path))
-            elif label.startswith("("):
-                walk(children, path, inside, always)
-            else:
-                tag, says = label.split(" ")[:2]
-                if tag in FURNITURE_TAGS or (tag == "header" and not inside) or (
-                        tag not in ("body", "html", "article", "main") and "f" in says):
-                    continue
-                walk(children, (*path, label), inside or tag in ("article", "main") or "m" in says, always)
-
-    walk(wrapper, (), False, True)
-    return sorted(article), sorted(other), sorted(same - other)
-
-
-def main_text(page: str, common: set[str], *choices: set[str]) -> str:
-    """The page's blocks in the slots of the first of ``choices`` of which it has any."""
-    found = [("\n".join(p), t) for p, t in blocks(page, common)]
-    return "\n\n".join(next(filter(None, ([t for p, t in found if p in chosen] for chosen in choices)), []))
-
-
-def joined(a: list, b: list) -> list:
-    """The wrapper of the pages of both ``a`` and ``b``; pages without text have none."""
-    return aligned(a, b) if a and b else a or b
+    return out
+
+
+# A wrapper: hashes of different pages it was inferred from (the least DIFFERENT_PAGES), the
+# keys of its fixed blocks in order, and the least and the most blocks that pages have in each
+# slot.  There is a slot before every fixed block and one after the last.  A slot is optional if
+# its least is 0, and repeated if its most is over 1.
+Wrapper = tuple[list[int], list[int], list[int], list[int]]
+WRAPPER = "host string, pages array<long>, fixed array<long>, least array<long>, most array<long>"
+
+
+def page_wrapper(page: str, common: set[str]) -> Wrapper | None:
+    """The wrapper of a single page; one without text has none."""
+    fixed = [key for key, _, _ in blocks(page, common)]
+    empty = [0] * (len(fixed) + 1)
+    return ([digest(page)], fixed, empty, empty) if fixed else None
+
+
+def in_common_order(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+    """Places in ``a`` and ``b`` of the longest sequence of keys that both have in order.
+    No key is repeated within a list, so this is a longest increasing sequence of places."""
+    place = {key: i for i, key in enumerate(a)}
+    pairs = [(place[key], j) for j, key in enumerate(b) if key in place]
+    lowest: list[int] = []
+    last: list[int] = []
+    before: list[int] = []
+    for k, (i, _) in enumerate(pairs):
+        n = bisect_left(lowest, i)
+        before.append(last[n - 1] if n else -1)
+        lowest[n:n + 1], last[n:n + 1] = [i], [k]
+    out, k = [], last[-1] if last else -1
+    while k >= 0:
+        out.append(pairs[k])
+        k = before[k]
+    return out[::-1]
+
+
+def widened(slots: list[int], kept: list[int]) -> list[int]:
+    """Blocks per slot once only the fixed blocks at ``kept`` stay fixed."""
+    ends = [-1, *kept, len(slots) - 1]
+    return [sum(slots[i + 1:j + 1]) + j - i - 1 for i, j in zip(ends, ends[1:])]
+
+
+def aligned(a: Wrapper | None, b: Wrapper | None) -> Wrapper | None:
+    """The most specific wrapper found for the pages of both ``a`` and ``b``."""
+    if a is None or b is None:
+        return a or b
+    pairs = in_common_order(a[1], b[1])
+    of_a, of_b = [i for i, _ in pairs], [j for _, j in pairs]
+    return (sorted({*a[0], *b[0]})[:DIFFERENT_PAGES], [a[1][i] for i in of_a],
+            list(map(min, widened(a[2], of_a), widened(b[2], of_b))),
+            list(map(max, widened(a[3], of_a), widened(b[3], of_b))))
+
+
+def main_text(page: str, common: set[str], fixed: set[int]) -> str:
+    """The page's blocks in its article element, or else those in the wrapper's slots, or
+    else all: a page may be equal to its template."""
+    found = blocks(page, common)
+    choices = ([t for _, inside, t in found if inside], [t for key, _, t in found if key not in fixed],
+               [t for _, _, t in found])
+    return "\n\n".join(next(filter(None, choices), []))
 
 
 def common_classes(pages: DataFrame, one_in: int = 10) -> DataFrame:
@@ -264,41 +217,37 @@ def common_classes(pages: DataFrame, one_in: int = 10) -> DataFrame:
     return hosts.join(common, "host", "left").select("host", F.coalesce("common", F.array().cast("array<string>")).alias("common"))
 
 
+def wrapper_rows(wrappers: dict[str, Wrapper]) -> pa.Table:
+    lists = [pa.array([w[k] for w in wrappers.values()], pa.list_(pa.int64())) for k in range(4)]
+    return pa.table([pa.array(wrappers, pa.string()), *lists], ["host", "pages", "fixed", "least", "most"])
+
+
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, article, other, same, common): the text slots of each host's wrapper, and the
-    classes that its labels have.  ``pages`` has (host, html)."""
+    """(host, common, pages, fixed, least, most): each host's ``Wrapper``, null if its pages
+    have no text, and the classes common on the host.  ``pages`` has (host, html)."""
     common = stored(common_classes(pages), "common-classes")
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wrappers: dict[str, list] = {}
+        wrappers: dict[str, Wrapper] = {}
         for batch in batches:
             for host, page, classes in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
-                one = page_wrapper(blocks(page.as_py(), set(classes.as_py())))
-                wrappers[host] = joined(wrappers.get(host, []), one)
-        yield pa.RecordBatch.from_pydict({"host": pa.array(wrappers, pa.string()),
-                                          "wrapper": pa.array(map(json.dumps, wrappers.values()), pa.string())})
+                found = aligned(wrappers.get(host), page_wrapper(page.as_py(), set(classes.as_py())))
+                if found:
+                    wrappers[host] = found
+        yield from wrapper_rows(wrappers).to_batches()
 
     def merge(table: pa.Table) -> pa.Table:
-        whole, *rest = map(json.loads, sorted(table["wrapper"].to_pylist()))
-        for one in rest:
-            whole = joined(whole, one)
-        return pa.table({"host": table["host"][:1], "wrapper": pa.array([json.dumps(whole)])})
+        whole = None
+        for one in sorted(zip(*(table[c].to_pylist() for c in ("pages", "fixed", "least", "most")))):
+            whole = aligned(whole, one)
+        return wrapper_rows({table["host"][0].as_py(): whole})
 
-    schema = "host string, wrapper string"
-    parts = pages.join(common, "host").select("host", "html", "common").mapInArrow(local, schema).withColumn("part", F.spark_partition_id() % 64)
+    parts = pages.join(common, "host").select("host", "html", "common").mapInArrow(local, WRAPPER).withColumn(
+        "part", F.spark_partition_id() % 64)
     # Two steps, so that no task merges the wrappers of all partitions at once.
-    whole = parts.groupBy("host", "part").applyInArrow(lambda t: merge(t), schema).groupBy("host").applyInArrow(
-        lambda t: merge(t), schema)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [slots(json.loads(w)) for w in batch.column(1).to_pylist()]
-            lists = pa.list_(pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([f[k] for f in found], lists) for k in range(3))],
-                                             ["host", "article", "other", "same"])
-
-    return whole.mapInArrow(choose, "host string, article array<string>, other array<string>, same array<string>").join(
-        common, "host")
+    whole = parts.groupBy("host", "part").applyInArrow(lambda t: merge(t), WRAPPER).groupBy("host").applyInArrow(
+        lambda t: merge(t), WRAPPER)
+    return common.join(whole, "host", "left")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -310,7 +259,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Repeated rows get equal texts; an empty table gives an empty result."""
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     slim = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    wrappers = stored(infer_wrappers(slim), "page-wrappers")
+    template = F.when(F.size("pages") >= DIFFERENT_PAGES, F.col("fixed"))
+    wrappers = stored(infer_wrappers(slim).select(
+        "host", "common", F.coalesce(template, F.array().cast("array<long>")).alias("fixed")), "page-wrappers")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -319,5 +270,5 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     id_type = slim.schema["page_id"].dataType.simpleString()
-    return slim.join(wrappers, "host").select("page_id", "url", "html", "common", "article", "other", "same").mapInArrow(
+    return slim.join(wrappers, "host").select("page_id", "url", "html", "common", "fixed").mapInArrow(
         run, f"page_id {id_type}, url string, text string, n_chars long")
