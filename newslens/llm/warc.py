@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -33,6 +34,8 @@ INDEX = "file string, record_id string, record_type string, at long, length long
 
 
 def open_store(uri: str) -> tuple[pafs.FileSystem, str]:
+    """The file system and path of ``uri``.  Hadoop's names for S3 are understood too."""
+    uri = re.sub("^s3[an]://", "s3://", uri)
     return pafs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
 
 
@@ -151,17 +154,19 @@ def normalise_archives(files: DataFrame, folder: str, level: int = 3) -> DataFra
     return files.mapInArrow(run, INDEX)
 
 
-def read_records(index: DataFrame) -> DataFrame:
+def read_records(index: DataFrame, payloads: bool = True, batch_bytes: int = 1 << 24) -> DataFrame:
     """(record_id, record_type, refers_to, payload_bytes, payload_digest, payload) of the
     records that ``index`` lists, each read on its own.
 
     A revisit has no payload here; its length and digest are those of the full one.
-    A payload that does not match its digest is an error."""
+    A payload that does not match its digest is an error.  Without ``payloads`` they are
+    checked but not returned.  A task holds one record and at most ``batch_bytes`` of payloads."""
+    fields = {"record_id": pa.string(), "record_type": pa.string(), "refers_to": pa.string(), "payload_bytes": pa.int64(),
+              "payload_digest": pa.string()} | ({"payload": pa.binary()} if payloads else {})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         name, stream = None, None
         for batch in batches:
-            rows = []
             for file, record_id, kind, at, length in zip(*(c.to_pylist() for c in batch.columns)):
                 if file != name:
                     store, path = open_store(file)
@@ -169,20 +174,31 @@ def read_records(index: DataFrame) -> DataFrame:
                 stream.seek(at)
                 head, _, block = zlib.decompress(stream.read(length), GZIP).partition(b"\r\n\r\n")
                 http, _, payload = block[:-4].partition(b"\r\n\r\n")
-                fields = headers(head)
-                digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
+                about = headers(head)
+                digest = base64.b32decode(about["warc-payload-digest"].removeprefix("sha1:")).hex()
                 if kind == "response" and hashlib.sha1(payload).hexdigest() != digest:
                     raise ValueError(f"record {record_id} in {file} is damaged")
-                refers_to = fields.get("warc-refers-to")
-                rows.append((record_id, kind, refers_to and bare_id(refers_to), int(headers(http)["content-length"]),
-                             digest, payload if kind == "response" else None))
-            types = [pa.string()] * 3 + [pa.int64(), pa.string(), pa.binary()]
-            names = ["record_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else
-                                             [pa.array([], t) for t in types], names)
+                refers_to = about.get("warc-refers-to")
+                yield (record_id, kind, refers_to and bare_id(refers_to), int(headers(http)["content-length"]), digest,
+                       *([payload if kind == "response" else None] if payloads else []))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), fields.values())], list(fields))
+
+        rows, held = [], 0
+        for row in read(batches):
+            size = len(row[-1] or b"") if payloads else 0
+            if rows and (held + size > batch_bytes or len(rows) == 10_000):
+                yield batch()
+                rows, held = [], 0
+            rows.append(row)
+            held += size
+        if rows:
+            yield batch()
 
     return index.mapInArrow(run, "record_id string, record_type string, refers_to string, payload_bytes long, "
-                                 "payload_digest string, payload binary")
+                                 "payload_digest string" + ", payload binary" * payloads)
 
 
 def archive_pages(pages: DataFrame, revisit_bytes: int = 1000) -> DataFrame:
@@ -208,6 +224,6 @@ def archive_pages(pages: DataFrame, revisit_bytes: int = 1000) -> DataFrame:
         F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_id"), "url", "html", "digest",
         refers_to.alias("refers_to")), folder), "archive-files")
     index = stored(normalise_archives(files.repartition(max(1, files.count()), "file"), folder), "archive-index")
-    back = read_records(index).drop("payload")
+    back = read_records(index, payloads=False)
     as_id = lambda c: F.when(F.col(c) != "", F.col(c)).cast(id_type).alias("page_id" if c == "record_id" else c)
     return back.select(as_id("record_id"), "payload_bytes", "payload_digest", "record_type", as_id("refers_to"))
