@@ -127,6 +127,34 @@ def viral_alerts(clean: DataFrame, rise: int = 1000, window_seconds: int = 3600)
         (F.col("popularity") - F.col("low")).cast("bigint").alias("rise"))
 
 
+def poll_outages(clean: DataFrame, longest_micros: int = _SLICE_MICROS) -> DataFrame:
+    """Periods of more than ``longest_micros`` between two readings of a platform that follow
+    each other: (platform, started_at, ended_at, duration_seconds, n_failed).
+
+    ``n_failed`` counts the failed polls in between.  Two readings in the same stretch of
+    ``longest_micros`` are never too far apart, so the first and last reading of each stretch
+    tell all outages: what is sorted grows with the time covered, not with the polls."""
+    stretch = lambda c: F.floor(F.unix_micros(c) / F.lit(longest_micros))
+    moments = clean.groupBy("platform", "polled_at").agg(
+        F.count("popularity").alias("n_read"), F.count_if(F.col("popularity").isNull()).alias("n_failed"))
+    ends = moments.where(F.col("n_read") > 0).groupBy("platform", stretch("polled_at").alias("stretch")).agg(
+        F.min("polled_at").alias("ended_at"), F.max("polled_at").alias("last"))
+    before = Window.partitionBy("platform").orderBy("stretch")
+    length = F.unix_micros("ended_at") - F.unix_micros("started_at")
+    outages = ends.select("platform", F.lag("last").over(before).alias("started_at"), "ended_at").where(length > longest_micros)
+
+    # Failed polls meet the outages by stretch, so a long outage is several small groups.
+    failed = moments.where(F.col("n_failed") > 0).select("platform", stretch("polled_at").alias("stretch"), "polled_at", "n_failed")
+    spread = outages.select("platform", "started_at", "ended_at", F.explode(
+        F.sequence(stretch("started_at"), stretch("ended_at"))).alias("stretch"))
+    within = failed.join(spread, ["platform", "stretch"]).where(
+        (F.col("polled_at") > F.col("started_at")) & (F.col("polled_at") < F.col("ended_at"))).groupBy(
+        "platform", "started_at").agg(F.sum("n_failed").alias("n_failed"))
+    return outages.join(within, ["platform", "started_at"], "left").select(
+        "platform", "started_at", "ended_at", F.floor(length / F.lit(1_000_000)).cast("bigint").alias("duration_seconds"),
+        F.coalesce("n_failed", F.lit(0)).cast("bigint").alias("n_failed"))
+
+
 # Reference SQL (DuckDB) over a ``popularity_polls`` view.
 _PLATFORM_SQL = ("CASE WHEN lower(trim(platform)) = 'facebook' THEN 'Facebook' "
                  "WHEN lower(trim(platform)) IN ('googleplus', 'google+') THEN 'GooglePlus' "
@@ -152,6 +180,20 @@ SELECT poll_id, IDLink, platform, polled_at, received_at,
 FROM popularity_polls WHERE epoch_us(received_at) - epoch_us(polled_at) > CAST(6 * 3600 AS BIGINT) * 1000000
 """
 
+POLL_OUTAGES_SQL = f"""
+WITH c AS ({CLEAN_POLLS_SQL}),
+o AS (SELECT platform, polled_at AS started_at,
+             lead(polled_at) OVER (PARTITION BY platform ORDER BY polled_at) AS ended_at
+      FROM c WHERE popularity IS NOT NULL)
+SELECT o.platform, started_at, ended_at,
+       CAST(floor((epoch_us(ended_at) - epoch_us(started_at)) / 1000000) AS BIGINT) AS duration_seconds,
+       CAST(count(f.poll_id) AS BIGINT) AS n_failed
+FROM o LEFT JOIN c f ON f.platform = o.platform AND f.popularity IS NULL
+                    AND f.polled_at > started_at AND f.polled_at < ended_at
+WHERE epoch_us(ended_at) - epoch_us(started_at) > 1200000000
+GROUP BY o.platform, started_at, ended_at
+"""
+
 VIRAL_ALERTS_SQL = f"""
 SELECT r.IDLink, r.platform, r.poll_id, r.polled_at,
        CAST(r.popularity - min(o.popularity) AS BIGINT) AS rise

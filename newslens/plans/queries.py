@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.config import TRACKED_TOPICS, VOCABULARY_SIZE
-from newslens.operators import approx, articles, engagement, insights, keywords, polls, similarity
+from newslens.operators import approx, articles, engagement, insights, keywords, outlets, polls, similarity
 from newslens.operators import cooccurrence as co
 from newslens.operators import popularity as pop
 from newslens.operators import sentiment as sen
@@ -506,3 +506,14 @@ def title_word_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked topic's time line in periods of steady title sentiment."""
     return timelines.sentiment_change_points(news_table(spark, data_dir))
+
+
+def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which polling a platform brought no reading for longer than one slice."""
+    return polls.poll_outages(polls.clean_polls(polls_table(spark, data_dir)))
+
+
+def outlet_reach_at_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest reading of an outlet's other articles before each new article, per platform."""
+    return outlets.outlet_reach_at_publication(news_table(spark, data_dir, with_position=True),
+                                               polls.clean_polls(polls_table(spark, data_dir)))

@@ -6,6 +6,7 @@ from newslens.operators import (
     articles,
     cooccurrence,
     insights,
+    polls,
     popularity,
     sentiment,
     series,
@@ -69,6 +70,7 @@ CASES = {
     "cooccurrence_report": (q.cooccurrence_report, cooccurrence.COOCCURRENCE_REPORT_SQL),
     "attention_half_life": (q.attention_half_life, insights.ATTENTION_HALF_LIFE_SQL),
     "poll_log_quality": (q.poll_log_quality, insights.POLL_LOG_QUALITY_SQL),
+    "poll_outages": (q.poll_outages, polls.POLL_OUTAGES_SQL),
     "vocabulary_matches": (q.vocabulary_matches, cooccurrence.VOCABULARY_MATCHES_SQL),
 }
 
