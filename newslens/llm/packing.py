@@ -135,23 +135,30 @@ def fitness(bins: np.ndarray, lengths: np.ndarray) -> tuple[int, float]:
 
 
 def crossover(a: np.ndarray, b: np.ndarray, lengths: np.ndarray, capacity: int, rng: np.random.Generator) -> np.ndarray:
-    """Whole bins of ``b``, the fullest half with some chance left out, put into ``a``."""
+    """Some of the fullest bins of ``b`` put into ``a`` whole.  As a mutation, a few bins of
+    ``a`` are packed anew, mostly those with room left."""
     used = np.bincount(b, lengths)
-    chosen = (used >= np.median(used)) & (rng.random(len(used)) < 0.7)
+    fullest = np.argsort(-used * (1 - 0.02 * rng.random(len(used))))
+    chosen = np.zeros(len(used), bool)
+    chosen[fullest[:max(1, int(0.6 * len(used) * rng.random()))]] = True
     injected = chosen[b]
-    broken = np.isin(a, a[injected])
-    child = np.where(broken, -1, a)
+    room = np.bincount(a, lengths) < 0.98 * capacity
+    broken = rng.random(len(room)) < 0.02 + 0.3 * room
+    broken[a[injected]] = True
+    child = np.where(broken[a], -1, a)
     child[injected] = a.max() + 1 + b[injected]
     loose = np.flatnonzero(child < 0)
     numbered = np.unique(child, return_inverse=True)[1] - bool(len(loose))  # loose items stay at -1
-    return best_fit(numbered, lengths, loose[np.argsort(-lengths[loose], kind="stable")], capacity)
+    order = np.argsort(-lengths[loose] * (1 + 0.15 * rng.random() * rng.random(len(loose))), kind="stable")
+    return best_fit(numbered, lengths, loose[order], capacity)
 
 
 def evolve(lengths: np.ndarray, elites: list[np.ndarray], capacity: int, seed: int, population: int,
            generations: int) -> np.ndarray:
     """The best packing after some generations, started from ``elites`` and from
-    best-fit packings of roughly descending lengths.  Ends early at the least
-    possible number of bins."""
+    best-fit packings of roughly descending lengths.  A packing as fit as one already there
+    is not taken, so the population stays varied.  Ends early at the least possible number
+    of bins."""
     rng = np.random.default_rng(seed)
     none = np.full(len(lengths), -1)
     least = -(-int(lengths.sum()) // capacity)
@@ -161,15 +168,16 @@ def evolve(lengths: np.ndarray, elites: list[np.ndarray], capacity: int, seed: i
         packings.append(best_fit(none, lengths, np.argsort(-lengths * blur, kind="stable"), capacity))
         if packings[-1].max() + 1 <= least:
             return packings[-1]
-    packings.sort(key=lambda p: fitness(p, lengths))
+    ranked = sorted(((fitness(p, lengths), p) for p in packings), key=lambda x: x[0])
     for _ in range(generations):
-        if packings[0].max() + 1 <= least:
+        if ranked[0][0][0] <= least:
             break
-        a, b = rng.choice(len(packings), 2, replace=False)
-        packings.append(crossover(packings[a], packings[b], lengths, capacity, rng))
-        packings.sort(key=lambda p: fitness(p, lengths))
-        packings.pop()
-    return packings[0]
+        a, b = rng.choice(len(ranked), 2, replace=False)
+        child = crossover(ranked[a][1], ranked[b][1], lengths, capacity, rng)
+        fit = fitness(child, lengths)
+        if all(fit != known for known, _ in ranked):
+            ranked = sorted([*ranked, (fit, child)], key=lambda x: x[0])[:-1]
+    return ranked[0][1]
 
 
 def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, share_size: int = 4000, islands: int = 2,
@@ -182,7 +190,8 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, share_size:
     Repeated rows are packed each; an empty table gives an empty result."""
     pieces = stored(token_pieces(docs, tokenizer_path, capacity), "token-pieces")
     shares = max(1, -(-pieces.count() // share_size))
-    dealt = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shares)))
+    # The row's place in the stored table spreads repeated rows over the shares.
+    dealt = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece", F.monotonically_increasing_id()), F.lit(shares)))
     state = dealt.withColumn("island", F.explode(F.array(*map(F.lit, range(islands))))).withColumn(
         "guest", F.lit(False)).withColumn("bin", F.lit(-1).cast("long"))
 
