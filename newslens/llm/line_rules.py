@@ -22,7 +22,10 @@ from newslens.llm.common import with_text
 WORD = r"[^\x20\x09-\x0D]"
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"#*$%&|<>"
-SENTENCE_END = r"""[.!?…:;]["'”’»)\]]*\s*$"""
+# Marks that end a sentence or introduce the next one: Latin, Greek, Armenian, Arabic and Urdu,
+# Devanagari and its neighbours, Tibetan, Burmese, Ethiopic, Khmer, Mongolian, Chinese and Japanese.
+SENTENCE_MARKS = ".!?…:;" + "։" + "؛؟۔" + "।॥" + "།༎" + "၊။" + "።፧" + "។៕" + "᠃" + "。！？：；｡"
+SENTENCE_END = f"""[{SENTENCE_MARKS}]["'”’»)\\]」』）】》〉]*\\s*$"""
 NAVIGATION = r"^([^|]*+\|){3}|^([^»›>]*+[»›>]){3}"
 # Phrases of notices, licences and page furniture, in lower case.
 BOILERPLATE = ("all rights reserved", "cookie policy", "privacy policy", "terms of use", "terms of service",
