@@ -22,10 +22,10 @@ from newslens.llm.common import with_text
 WORD = r"[^\x20\x09-\x0D]"
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"#*$%&|<>"
-# Marks that end a sentence or introduce the next one: Latin, Greek, Armenian, Arabic and Urdu,
-# Devanagari and its neighbours, Tibetan, Burmese, Ethiopic, Khmer, Mongolian, Chinese and Japanese.
-SENTENCE_MARKS = ".!?…:;" + "։" + "؛؟۔" + "।॥" + "།༎" + "၊။" + "።፧" + "។៕" + "᠃" + "。！？：；｡"
-SENTENCE_END = f"""[{SENTENCE_MARKS}]["'”’»)\\]」』）】》〉]*\\s*$"""
+SENTENCE_END = r"""[.!?…:;]["'”’»)\]]*\s*$"""
+# The same for marks of Armenian, Arabic and Urdu, Devanagari and its neighbours, Tibetan, Burmese,
+# Ethiopic, Khmer, Mongolian, Chinese and Japanese.
+OTHER_SENTENCE_END = r"""[.!?…:;։؛؟۔।॥།༎၊။።፧។៕᠃。！？：；｡]["'”’»)\]」』）】》〉]*\s*$"""
 NAVIGATION = r"^([^|]*+\|){3}|^([^»›>]*+[»›>]){3}"
 # Phrases of notices, licences and page furniture, in lower case.
 BOILERPLATE = ("all rights reserved", "cookie policy", "privacy policy", "terms of use", "terms of service",
@@ -50,7 +50,9 @@ def line_passes(line: Column, furniture: Column, symbols: Column) -> Column:
     or symbol at all; most have none, and then their lines need no such test."""
     crowded = line.rlike(NAVIGATION) | (20 * count_of(line, SYMBOLS) > F.length(line))
     shouted = 2 * count_of(line, r"\p{Lu}") > F.length(F.regexp_replace(line, r"\P{L}+", ""))
-    bad = (~line.rlike(SENTENCE_END) | (symbols & crowded) | (furniture & has_boilerplate(line)) | shouted)
+    # The longer test is slow, and only lines that fail the short one need it.
+    ends = line.rlike(SENTENCE_END) | line.rlike(OTHER_SENTENCE_END)
+    bad = (~ends | (symbols & crowded) | (furniture & has_boilerplate(line)) | shouted)
     return ~bad | ~line.rlike(WORD)
 
 
