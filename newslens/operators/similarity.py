@@ -1,17 +1,24 @@
 """Near-duplicate titles and groups of near-duplicate articles.
 
 Titles are compared as word sets (NFC, lower-cased, split on white space) with
-Jaccard similarity.  Identical sets are grouped first, so exact copies never
-crowd one bucket.  Distinct sets are paired by MinHash locality-sensitive
-hashing: ``bands`` x ``rows`` hash minima per set, and two sets become
-candidates when every minimum of one band agrees.  With 20 bands of 5 rows a
-pair at Jaccard 0.8 is found with probability 1 - (1 - 0.8^5)^20 > 0.999.
+Jaccard similarity.  Identical sets are grouped first, so exact copies are compared
+once.  Similar sets are the same once each gives up the few words the other lacks.
+So a set that may lose at most two words (up to 14 words at Jaccard 0.8) is looked up
+by what is left of it after leaving out each choice of its words, which finds every
+similar set and hardly any other, however many titles there are.
+
+Longer sets have too many choices.  They are paired by MinHash locality-sensitive
+hashing: ``bands`` x ``rows`` hash minima per set, and two sets become candidates when
+every minimum of one band agrees.  With 35 bands of 7 rows a pair at Jaccard 0.8 is
+found with probability 1 - (1 - 0.8^7)^35 > 0.999.
 Every candidate is then verified exactly, so no returned pair is false.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.text import word_set
@@ -41,28 +48,94 @@ def set_members(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return sets.join(groups.select("ws", "set_id"), "ws").select("set_id", "IDLink")
 
 
-def candidate_pairs(groups: DataFrame, bands: int = 20, rows: int = 5) -> DataFrame:
-    """Pairs of distinct sets that agree on all minima of at least one band:
-    (set_a, set_b) with set_a < set_b."""
-    n = bands * rows
-    sig = F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
-                      lambda i: F.array_min(F.transform("ws", lambda w: F.xxhash64(w, i))))
-    keyed = groups.select("set_id", sig.alias("sig")).select(
-        "set_id", F.posexplode(F.transform(
-            F.sequence(F.lit(0), F.lit(bands - 1)),
-            lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))).alias("band", "key"))
-    a = keyed.alias("a")
-    b = keyed.alias("b")
+def spare_words(size: Column, threshold: float) -> Column:
+    """How many words of a set of this size a similar set may lack."""
+    return F.floor(size * F.lit(1 - threshold) + F.lit(1e-9)).cast("int")
+
+
+def long_size(threshold: float) -> float:
+    """The smallest size at which a similar set may lack more than two words."""
+    return math.ceil(3 / (1 - threshold) - 1e-9) if threshold < 1 else math.inf
+
+
+def remainders(groups: DataFrame, threshold: float) -> DataFrame:
+    """What is left of each set shorter than ``long_size`` after leaving out no word, or
+    each choice of the words it can spare: (key, n_left, size, set_id).  The key is the
+    exclusive or of the hashes of the words left."""
+    word_hashes = F.transform("ws", lambda w: F.xxhash64(w))
+    size, first, second = F.col("size"), F.col("first"), F.col("second")
+    spare = spare_words(size, threshold)
+    none = F.array(F.lit(0))
+    choices = groups.where(F.size("ws") < long_size(threshold)).select(
+        "set_id", F.size("ws").alias("size"), word_hashes.alias("hashes"),
+        F.aggregate(word_hashes, F.lit(0).cast("bigint"), lambda x, h: x.bitwiseXOR(h)).alias("all")).select(
+        "*", F.explode(F.when(spare >= 1, F.sequence(F.lit(0), size)).otherwise(none)).alias("first")).select(
+        "*", F.explode(F.when((spare >= 2) & (first > 0) & (first < size),
+                              F.concat(none, F.sequence(first + 1, size))).otherwise(none)).alias("second"))
+    left_out = lambda i: F.coalesce(F.get("hashes", i - 1), F.lit(0).cast("bigint"))
+    return choices.select(
+        F.col("all").bitwiseXOR(left_out(first)).bitwiseXOR(left_out(second)).alias("key"),
+        (size - (first > 0).cast("int") - (second > 0).cast("int")).alias("n_left"), "size", "set_id")
+
+
+def _similar_sizes(size_a: Column, size_b: Column, n_common: Column, threshold: float) -> Column:
+    return n_common + F.lit(1e-9) >= (size_a + size_b - n_common) * F.lit(threshold)
+
+
+def remainder_pairs(groups: DataFrame, threshold: float) -> DataFrame:
+    """All similar pairs of sets shorter than ``long_size``: (set_a, set_b), set_a < set_b."""
+    same = Window.partitionBy("key")
+    shared = stored(remainders(groups, threshold).withColumn("n_sets", F.count(F.lit(1)).over(same)).where(
+        F.col("n_sets") > 1).drop("n_sets"), "shared-remainders")
+    a, b = shared.alias("a"), shared.alias("b")
+    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.set_id") < F.col("b.set_id"))
+                  & _similar_sizes(F.col("a.size"), F.col("b.size"), F.col("a.n_left"), threshold)).select(
+        F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b")).distinct()
+
+
+def remainder_links(groups: DataFrame, threshold: float) -> DataFrame:
+    """Similar pairs that connect the same sets as ``remainder_pairs`` does, but only one for
+    each set and remainder: (set_a, set_b).
+
+    Of the sets with one remainder, the smallest is similar to every set that is similar
+    to any of them, so links to it are enough."""
+    smallest = F.min(F.struct("size", "set_id")).over(Window.partitionBy("key"))
+    return remainders(groups, threshold).withColumn("smallest", smallest).where(
+        (F.col("set_id") != F.col("smallest.set_id"))
+        & _similar_sizes(F.col("size"), F.col("smallest.size"), F.col("n_left"), threshold)).select(
+        F.col("smallest.set_id").alias("set_a"), F.col("set_id").alias("set_b")).distinct()
+
+
+def long_set_pairs(groups: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame | None:
+    """Pairs of sets, at least one of ``long_size``, that agree on all minima of at least
+    one band: (set_a, set_b) with set_a < set_b.  None if there is no such set."""
+    size = F.size("ws")
+    longest = long_size(threshold)
+    if groups.where(size >= longest).isEmpty():
+        return None
+    # The band is exploded first, so each row computes the minima of its own band only.
+    banded = groups.where(size + F.lit(1e-9) >= longest * threshold).select(
+        "set_id", "ws", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"))
+    minima = F.transform(F.sequence(F.lit(0), F.lit(rows - 1)), lambda i: F.array_min(
+        F.transform("ws", lambda w: F.xxhash64(w, F.col("band") * rows + i))))
+    keyed = banded.select("set_id", size.alias("size"), "band", F.xxhash64(minima).alias("key"))
+    a, b = keyed.alias("a"), keyed.alias("b")
+    larger, smaller = F.greatest("a.size", "b.size"), F.least("a.size", "b.size")
     return a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
-                  & (F.col("a.set_id") < F.col("b.set_id"))).select(
+                  & (F.col("a.set_id") < F.col("b.set_id")) & (larger >= longest)
+                  & _similar_sizes(larger, smaller, smaller, threshold)).select(
         F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b")).distinct()
 
 
-def similar_set_pairs(groups: DataFrame, threshold: float = 0.8, bands: int = 20,
-                      rows: int = 5) -> DataFrame:
+def similar_set_pairs(groups: DataFrame, threshold: float = 0.8, bands: int = 35,
+                      rows: int = 7, links_only: bool = False) -> DataFrame:
     """Verified pairs of distinct sets with exact Jaccard >= threshold:
-    (set_a, set_b, jaccard)."""
-    cands = candidate_pairs(groups, bands, rows)
+    (set_a, set_b, jaccard).  With ``links_only``, of the pairs of short sets only as many
+    as keep the same sets connected."""
+    cands = (remainder_links if links_only else remainder_pairs)(groups, threshold)
+    long_pairs = long_set_pairs(groups, threshold, bands, rows)
+    if long_pairs is not None:
+        cands = cands.unionByName(long_pairs)
     ga = groups.select(F.col("set_id").alias("set_a"), F.col("ws").alias("wa"))
     gb = groups.select(F.col("set_id").alias("set_b"), F.col("ws").alias("wb"))
     j = F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))
@@ -70,8 +143,8 @@ def similar_set_pairs(groups: DataFrame, threshold: float = 0.8, bands: int = 20
         "set_a", "set_b", j.alias("jaccard")).where(F.col("jaccard") >= threshold)
 
 
-def near_duplicate_titles(news: DataFrame, threshold: float = 0.8, bands: int = 20,
-                          rows: int = 5) -> DataFrame:
+def near_duplicate_titles(news: DataFrame, threshold: float = 0.8, bands: int = 35,
+                          rows: int = 7) -> DataFrame:
     """Pairs of different articles (id_a < id_b) whose title word sets have
     Jaccard >= threshold, with the exact value.  ``news`` needs file positions.
 
@@ -79,7 +152,7 @@ def near_duplicate_titles(news: DataFrame, threshold: float = 0.8, bands: int =
     results, so their number grows with the square of a set's copies."""
     sets = stored(title_sets(news), "title-sets")
     groups = stored(set_groups(sets), "title-set-groups")
-    members = set_members(sets, groups)
+    members = stored(set_members(sets, groups), "title-set-members")
     ma = members.select(F.col("set_id").alias("set_a"), F.col("IDLink").alias("x"))
     mb = members.select(F.col("set_id").alias("set_b"), F.col("IDLink").alias("y"))
     across = similar_set_pairs(groups, threshold, bands, rows).join(ma, "set_a").join(
@@ -127,8 +200,8 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
     return labels.withColumnRenamed("label", "component")
 
 
-def duplicate_article_groups(news: DataFrame, threshold: float = 0.8, bands: int = 20,
-                             rows: int = 5) -> DataFrame:
+def duplicate_article_groups(news: DataFrame, threshold: float = 0.8, bands: int = 35,
+                             rows: int = 7) -> DataFrame:
     """Articles linked by chains of near-duplicate titles: (IDLink, group_id =
     smallest IDLink of the component, group_size), for articles with an edge.
 
@@ -139,7 +212,7 @@ def duplicate_article_groups(news: DataFrame, threshold: float = 0.8, bands: int
     star = set_members(sets, groups.where(F.col("n_ids") > 1)).select(
         F.col("set_id").alias("src"), F.col("IDLink").alias("dst")).where(
         F.col("src") != F.col("dst"))
-    across = similar_set_pairs(groups, threshold, bands, rows).select(
+    across = similar_set_pairs(groups, threshold, bands, rows, links_only=True).select(
         F.col("set_a").alias("src"), F.col("set_b").alias("dst"))
     labels = connected_components(star.unionByName(across))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))

@@ -1,12 +1,16 @@
 """Near-duplicate titles, their groups, and the estimates, against brute force."""
 
 import math
+import random
 import unicodedata
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from newslens.operators.similarity import (duplicate_article_groups, near_duplicate_titles,
+                                           remainder_links, remainder_pairs)
 from newslens.plans import queries as q
 from tests.conftest import data_dir
 
@@ -173,3 +177,38 @@ def test_components_of_a_long_chain(spark):
     got = {r.id: r.component for r in connected_components(df, max_iter=30).collect()}
     assert all(got[i] == 1 for i in range(1, 301))
     assert got[400] == got[500] == 400
+
+
+def made_up_titles(spark):
+    """Article rows with made-up titles of 3 to 22 words, most of them a few words off another."""
+    rng = random.Random(5)
+    titles = []
+    for _ in range(60):
+        base = rng.sample(range(400), rng.randint(3, 20))
+        for _ in range(6):
+            kept = rng.sample(base, len(base) - rng.randint(0, min(2, len(base) - 3)))
+            titles.append(" ".join(f"w{w}" for w in kept + rng.sample(range(400, 800), rng.randint(0, 2))))
+    rows = [(i, t, "f", i) for i, t in enumerate(titles)]
+    return spark.createDataFrame(rows, "IDLink bigint, Title string, _file string, _pos bigint"), titles
+
+
+def test_near_duplicates_of_all_lengths(spark):
+    news, titles = made_up_titles(spark)
+    sets = [set(t.split()) for t in titles]
+    want = {(i, j) for i in range(len(sets)) for j in range(i + 1, len(sets))
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    got = [(r.id_a, r.id_b) for r in near_duplicate_titles(news).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+    groups = {r.IDLink: r.group_id for r in duplicate_article_groups(news).collect()}
+    assert set(groups) == {i for pair in want for i in pair}
+    assert all(groups[i] == groups[j] for i, j in want)
+    assert all(g <= i for i, g in groups.items())
+
+
+def test_titles_that_share_some_words_are_no_candidates(spark):
+    # Made-up sets of 10 words, 6 of them common to all: alike, but far from near copies.
+    groups = spark.range(400).select(F.col("id").alias("set_id"), F.expr(
+        "concat(transform(sequence(1, 6), i -> concat('all', i)), "
+        "transform(sequence(1, 4), i -> concat('own', id, '-', i)))").alias("ws"))
+    assert remainder_pairs(groups, 0.8).count() == 0
+    assert remainder_links(groups, 0.8).count() == 0
