@@ -16,7 +16,7 @@ from newslens.operators.profiles import article_profiles as profiles
 from newslens.plans import history, reports
 from newslens.plans.ingest import split_news
 from newslens.plans.upsert import merge_articles, merge_poll_ids, merge_popularity
-from newslens.session import stored, work_dir
+from newslens.session import setting, stored, work_dir
 from newslens.sources.tables import feedback_table, news_table, polls_table
 
 
@@ -89,7 +89,10 @@ def feedback_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     long = series.feedback_long(wide)
     stored(series.feedback_quarantine(wide), "feedback-quarantine")
     out = work_dir(spark, "feedback-long")
-    long.write.partitionBy("platform", "topic").parquet(out)
+    # A task keeps a file open for each platform and topic it meets, with small row groups, so
+    # the long rows need no sort.  Beyond 64 of them it sorts the rest.
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "64"):
+        long.write.option("parquet.block.size", 16 << 20).partitionBy("platform", "topic").parquet(out)
     # A partition named '' is read back as null.
     back = spark.read.schema(long.schema).parquet(out).select(long.columns)
     return back.withColumn("topic", F.coalesce("topic", F.lit("")))

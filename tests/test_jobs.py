@@ -3,6 +3,7 @@
 import glob
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from newslens.plans import jobs
@@ -69,3 +70,19 @@ def test_written_matrices_come_with_their_words(spark):
                      spark_rows(words.select("field", "topic", "rank", "word")))
     expected = q.cooccurrence_report(spark, data_dir("sf0.001"))
     assert_same_rows(spark_rows(matrix.select(expected.columns)), spark_rows(expected))
+
+
+def test_long_feedback_is_written_without_sorting_its_rows(spark, monkeypatch):
+    key, files = "spark.sql.maxConcurrentOutputFileWriters", []
+    write = DataFrameWriter.parquet
+
+    def watched(writer, path, *args, **kwargs):
+        if "/feedback-long-" in path:
+            files.append(int(spark.conf.get(key)))
+        return write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    before = spark.conf.get(key)
+    jobs.feedback_ingest(spark, data_dir("sf0.001"))
+    assert len(files) == 1 and files[0] >= 12  # of each platform and tracked topic
+    assert spark.conf.get(key) == before
