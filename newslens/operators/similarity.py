@@ -82,10 +82,29 @@ def _similar_sizes(size_a: Column, size_b: Column, n_common: Column, threshold:
     return n_common + F.lit(1e-9) >= (size_a + size_b - n_common) * F.lit(threshold)
 
 
+def matching_remainders(groups: DataFrame, threshold: float, filter_bits: int = 1 << 26) -> DataFrame:
+    """``remainders``, but of those that lack two words, by far the most, hardly any that
+    no similar set shares.
+
+    Every remainder that a set with two words more may share sets one of ``filter_bits``
+    bits, kept as at most ``filter_bits`` / 64 numbers, so they can be broadcast however
+    many titles there are.  Remainders that find their bit unset stay out of the shuffle."""
+    rows = remainders(groups, threshold)
+    n_left, size = F.col("n_left"), F.col("size")
+    place = F.pmod("key", F.lit(filter_bits))
+    word, at = F.shiftright(place, 6).alias("word"), (place % 64).cast("int")
+    marks = rows.where(_similar_sizes(n_left + 2, size, n_left, threshold)).select(
+        word, F.call_function("shiftleft", F.lit(1).cast("bigint"), at).alias("bit")).groupBy("word").agg(
+        F.bit_or("bit").alias("bits"))
+    shared = F.coalesce(F.getbit("bits", at) == 1, F.lit(False))
+    return rows.select("*", word).join(F.broadcast(marks), "word", "left").where(
+        (size - n_left < 2) | shared).select(rows.columns)
+
+
 def remainder_pairs(groups: DataFrame, threshold: float) -> DataFrame:
     """All similar pairs of sets shorter than ``long_size``: (set_a, set_b), set_a < set_b."""
     same = Window.partitionBy("key")
-    shared = stored(remainders(groups, threshold).withColumn("n_sets", F.count(F.lit(1)).over(same)).where(
+    shared = stored(matching_remainders(groups, threshold).withColumn("n_sets", F.count(F.lit(1)).over(same)).where(
         F.col("n_sets") > 1).drop("n_sets"), "shared-remainders")
     a, b = shared.alias("a"), shared.alias("b")
     return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.set_id") < F.col("b.set_id"))
@@ -100,7 +119,7 @@ def remainder_links(groups: DataFrame, threshold: float) -> DataFrame:
     Of the sets with one remainder, the smallest is similar to every set that is similar
     to any of them, so links to it are enough."""
     smallest = F.min(F.struct("size", "set_id")).over(Window.partitionBy("key"))
-    return remainders(groups, threshold).withColumn("smallest", smallest).where(
+    return matching_remainders(groups, threshold).withColumn("smallest", smallest).where(
         (F.col("set_id") != F.col("smallest.set_id"))
         & _similar_sizes(F.col("size"), F.col("smallest.size"), F.col("n_left"), threshold)).select(
         F.col("smallest.set_id").alias("set_a"), F.col("set_id").alias("set_b")).distinct()

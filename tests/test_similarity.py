@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from newslens.operators.similarity import (duplicate_article_groups, near_duplicate_titles,
+from newslens.operators.similarity import (duplicate_article_groups, matching_remainders, near_duplicate_titles,
                                            remainder_links, remainder_pairs)
 from newslens.plans import queries as q
 from tests.conftest import data_dir
@@ -212,3 +212,14 @@ def test_titles_that_share_some_words_are_no_candidates(spark):
         "transform(sequence(1, 4), i -> concat('own', id, '-', i)))").alias("ws"))
     assert remainder_pairs(groups, 0.8).count() == 0
     assert remainder_links(groups, 0.8).count() == 0
+
+
+def test_remainders_without_two_words_are_kept_only_where_they_match(spark):
+    words = "transform(sequence(1, 12), i -> concat(id, '-', i)) as ws"
+    apart = spark.range(50).selectExpr("id as set_id", words)
+    assert matching_remainders(apart, 0.8).count() == 50 * 13
+    shorter = apart.where("set_id = 7").selectExpr("set_id + 100 as set_id", "slice(ws, 2, 10) as ws")
+    both = apart.union(shorter)
+    lack_two = matching_remainders(both, 0.8).where("size - n_left = 2 and set_id = 7")
+    assert [r["n_left"] for r in lack_two.collect()] == [10]
+    assert [tuple(r) for r in remainder_pairs(both, 0.8).collect()] == [(7, 107)]
