@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from newslens.llm import queries
-from newslens.llm.collocations import Block, Words, collocations
+from newslens.llm.collocations import Block, Words, collocations, counted, different_words, frequent_bits, numbered_texts, written_once
 from newslens.llm.divergence import shares, source_divergence
 from newslens.llm.pieces import Pieces, decode_pieces, encode_pieces
 from tests.conftest import data_dir
@@ -90,6 +90,28 @@ def test_collocations_equal_a_count_by_hand(docs):
         assert got == phrases_by_hand(rows, least, top) and got
 
 
+def test_each_frequent_phrase_is_written_once_not_by_every_task(spark):
+    rng = random.Random(7)
+    rows = [(i, " ".join(rng.choices("abcdefgh", k=60)) + f" rare{i}", "en") for i in range(800)]
+    texts = numbered_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(20))
+    pairs = counted(texts, lambda b: [(b.starts(2), 2, 1)], 100)
+    written = written_once(texts, counted(texts, different_words, 100).union(pairs), frequent_bits(pairs), 2).collect()
+    found = Counter(r.phrase for r in written if r.phrase)
+    assert set(found) == {*"abcdefgh"} | {f"{a} {b}" for a in "abcdefgh" for b in "abcdefgh"}
+    assert sum(found.values()) < 1.5 * len(found)
+    assert sum(r.words for r in written) == 800 * 61
+
+
+def test_colliding_fingerprints_are_told_apart(spark):
+    texts = numbered_texts(spark.createDataFrame([(1, "a b a c", "en"), (2, "a b", "en")], "doc_id long, text string, lang string"))
+
+    def clashing(block):
+        block.fingerprints = lambda at, n: np.zeros(len(at), np.uint64)
+        return different_words(block)
+
+    assert sorted(r.n for r in counted(texts, clashing, 1).collect()) == [1, 2, 3]
+
+
 def test_fingerprints_depend_on_words_and_language_only():
     text = b"a b c a b c\xffa b a b c"
     one, other = Block("en", text, Words()), Block("fr", text, Words())
